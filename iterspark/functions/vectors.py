@@ -37,14 +37,19 @@ def array_sum(a: Column) -> Column:
     return F.aggregate(a, F.lit(0.0), lambda acc, t: acc + t)
 
 
-def wide_distance(cols: Sequence[Column], centre: Sequence[float], metric: str) -> Column:
-    """Distance of a point stored as one column per dimension to a fixed centre."""
+def wide_distance(cols: Sequence[Column], centre: Sequence[float | Column], metric: str) -> Column:
+    """Distance of a point stored as one column per dimension to a centre.
+
+    The centre's coordinates are numbers or columns (for example the columns
+    of a broadcast one-row centroid table, which keeps the generated code the
+    same from one round to the next).
+    """
     _check_metric(metric)
     if len(cols) != len(centre):
         raise ValueError("point and centre differ in width")
     total = None
     for x, c in zip(cols, centre):
-        d = x - F.lit(float(c))
+        d = x - (c if isinstance(c, Column) else F.lit(float(c)))
         term = F.abs(d) if metric == "l1" else d * d
         total = term if total is None else total + term
     return total if metric == "l1" else F.sqrt(total)

@@ -1,4 +1,8 @@
-"""Compare a Spark result with a DuckDB result of reference SQL over the same tables."""
+"""Compare a Spark result with a DuckDB result of reference SQL over the same tables.
+
+Rows are compared as multisets.  Doubles match within a relative and absolute
+tolerance, because sums in a different order differ in the last bits.
+"""
 
 from __future__ import annotations
 
@@ -26,32 +30,43 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits):
+def _key(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+        return ("f", "nan" if math.isnan(v) else float(f"{v:.6g}"))
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    return v
+        return ("l", tuple(_key(x) for x in v))
+    return ("v", repr(v))
+
+
+def _close(a, b, rel, abs_):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+    return a == b
 
 
-def rows_of_spark(df, digits=9):
+def spark_rows(df):
     cols = df.columns
-    return sorted((tuple(_norm(r[c], digits) for c in cols) for r in df.collect()), key=repr)
+    return [tuple(r[c] for c in cols) for r in df.collect()]
 
 
-def rows_of_sql(con, sql, columns, digits=9):
+def sql_rows(con, sql, columns):
     res = con.execute(sql)
     names = [d[0] for d in res.description]
-    out = res.fetchall()
     idx = [names.index(c) for c in columns]
-    return sorted((tuple(_norm(r[i], digits) for i in idx) for r in out), key=repr)
+    return [tuple(r[i] for i in idx) for r in res.fetchall()]
 
 
-def assert_same(df, con, sql, digits=9):
-    got = rows_of_spark(df, digits)
-    want = rows_of_sql(con, sql, df.columns, digits)
+def assert_rows_match(got, want, rel=1e-9, abs_=1e-9):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    got = sorted(got, key=lambda r: tuple(_key(v) for v in r))
+    want = sorted(want, key=lambda r: tuple(_key(v) for v in r))
+    diff = [(g, w) for g, w in zip(got, want) if not all(_close(a, b, rel, abs_) for a, b in zip(g, w))]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
+
+
+def assert_same(df, con, sql, rel=1e-9, abs_=1e-9):
+    assert_rows_match(spark_rows(df), sql_rows(con, sql, df.columns), rel, abs_)
