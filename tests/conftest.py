@@ -49,6 +49,12 @@ def medium_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """Small tables with nulls, repeated rows and repeated keys, beside the scale folders."""
+    return os.path.join(data_root, "odd")
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="iterspark-test-")
