@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from iterspark.operators import graph as G
 from iterspark.operators import pagerank as PR
-from iterspark.operators.topk import top_k
+from iterspark.plans.jobs import pagerank_job
+from iterspark.session import scratch_path
 from iterspark.sources import edges as E
 from iterspark.sources.tables import table
 
@@ -321,16 +322,19 @@ def pagerank_step(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pagerank_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ranks of all nodes after 20 rounds, damping 0.8."""
-    g = _graph(spark, base_dir)
-    h = PR.run_rounds(g, rounds=PR.ROUNDS)
-    return PR.all_ranks(g, h.last.ranks())
+    """The whole PageRank job (20 rounds, damping 0.8): ranks of all nodes.
+
+    Runs with quarantine, per-round restart state and ``id<TAB>rank`` output
+    in a fresh folder below the checkpoint folder.
+    """
+    lines = table(spark, base_dir, "edge_lines")
+    return pagerank_job(lines, scratch_path(spark, "pagerank-all")).ranks
 
 
 def pagerank_top10(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ten best-ranked nodes after 20 rounds, lower id first on equal rank."""
-    ranks = pagerank_all(spark, base_dir)
-    return top_k(ranks, 10, [F.desc("rank"), F.asc("id")]).select("pos", "id", "rank")
+    """The whole PageRank job delivering the ten best-ranked nodes, lower id first on equal rank."""
+    lines = table(spark, base_dir, "edge_lines")
+    return pagerank_job(lines, scratch_path(spark, "pagerank-top10"), top=10).top
 
 
 def pagerank_teleport(spark: SparkSession, base_dir: str) -> DataFrame:

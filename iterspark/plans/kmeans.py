@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from iterspark.functions.vectors import array_distance
 from iterspark.operators import kmeans as KM
+from iterspark.plans.jobs import kmeans_job
+from iterspark.session import scratch_path
 from iterspark.sources import points as P
 from iterspark.sources.tables import table
 
@@ -230,14 +232,24 @@ def kmeans_update_l1(spark: SparkSession, base_dir: str) -> DataFrame:
     return KM.centres_frame(spark, _run(spark, base_dir, "l1", rounds=1).centres)
 
 
+def _job(spark: SparkSession, base_dir: str, metric: str) -> DataFrame:
+    out = scratch_path(spark, f"kmeans-{metric}")
+    result = kmeans_job(table(spark, base_dir, "point_lines"), table(spark, base_dir, "centroid_lines"), out, metric)
+    return result.curve.select("set_name", "iter", "cost")
+
+
 def kmeans_l1(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Manhattan k-means, 20 rounds per initial set: the cost curve."""
-    return KM.curve_frame(spark, _run(spark, base_dir, "l1"))
+    """The whole Manhattan k-means job, 20 rounds per initial set: the cost curve.
+
+    Runs with quarantine, per-round centroids and cluster costs, restart state
+    and ``iter,cost`` output in a fresh folder below the checkpoint folder.
+    """
+    return _job(spark, base_dir, "l1")
 
 
 def kmeans_l2(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Euclidean k-means, 20 rounds per initial set: the cost curve (unsquared distances)."""
-    return KM.curve_frame(spark, _run(spark, base_dir, "l2"))
+    """The whole Euclidean k-means job: the cost curve (unsquared distances)."""
+    return _job(spark, base_dir, "l2")
 
 
 def kmeans_cluster_history_l1(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -263,7 +275,7 @@ def kmeans_final_assignment_l1(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kmeans_cost_reduction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per Manhattan round: percent cost reduction against round 1."""
-    curve = kmeans_l1(spark, base_dir)
+    curve = KM.curve_frame(spark, _run(spark, base_dir, "l1"))
     first = curve.where(F.col("iter") == 1).select("set_name", F.col("cost").alias("c1"))
     return curve.join(first, "set_name").select(
         "set_name", "iter", (F.lit(100.0) * (F.col("c1") - F.col("cost")) / F.col("c1")).alias("reduction_pct")

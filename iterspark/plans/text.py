@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from iterspark.operators import wordcount as WC
+from iterspark.plans.jobs import word_count_job
+from iterspark.session import scratch_path
 from iterspark.sources.tables import table
 
 # Tokens: maximal runs of characters other than space, TAB, LF, CR, form feed.
@@ -31,8 +33,12 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Occurrences of every whitespace-separated token over all text lines."""
-    return WC.word_count(_lines(spark, base_dir))
+    """The whole word count job: occurrences of every whitespace-separated token.
+
+    Also writes ``word<TAB>count`` lines in a fresh folder below the
+    checkpoint folder.
+    """
+    return word_count_job(_lines(spark, base_dir), scratch_path(spark, "word-count"))
 
 
 def word_count_per_file(spark: SparkSession, base_dir: str) -> DataFrame:

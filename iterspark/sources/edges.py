@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from iterspark.functions.parsing import is_unsigned_long, split_keep_empty, strip_one_cr
+from iterspark.functions.parsing import UNSIGNED_DIGITS, is_unsigned_long, split_keep_empty, strip_one_cr
 
 # Line kinds.
 EDGE = 0
@@ -28,7 +28,11 @@ REJECT_REASONS = {FIELD_COUNT: "field_count", BAD_NUMBER: "bad_number"}
 
 
 def classify_line(line: Column) -> tuple[Column, Column, Column]:
-    """``(kind, src, dst)`` of one raw line; ids are null unless kind is EDGE."""
+    """``(kind, src, dst)`` of one raw line as column expressions; ids are null unless EDGE.
+
+    Convenient inside other expressions; ``classify_rows`` computes the same
+    with every intermediate value evaluated once per row.
+    """
     text = strip_one_cr(line)
     parts = split_keep_empty(text, "\t")
     f0, f1 = parts.getItem(0), parts.getItem(1)
@@ -45,12 +49,45 @@ def classify_line(line: Column) -> tuple[Column, Column, Column]:
     return kind, src, dst
 
 
+def classify_rows(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``kind, src, dst`` for every raw row.
+
+    Written as stacked projections: the line without its CR, its fields and
+    their numeric values are each computed once, and the optimizer keeps the
+    stages apart because their outputs are used several times.
+    """
+    text = lines.select(*keep, strip_one_cr(F.col("line")).alias("_t"))
+    parts = text.select(*keep, "_t", split_keep_empty(F.col("_t"), "\t").alias("_p"))
+    fields = parts.select(
+        *keep,
+        "_t",
+        F.size("_p").alias("_n"),
+        F.get(F.col("_p"), 0).alias("_f0"),
+        F.get(F.col("_p"), 1).alias("_f1"),
+    )
+    digits = fields.select(
+        *keep,
+        "_t",
+        "_n",
+        F.when(F.col("_f0").rlike(UNSIGNED_DIGITS), F.col("_f0").try_cast("bigint")).alias("_i0"),
+        F.when(F.col("_f1").rlike(UNSIGNED_DIGITS), F.col("_f1").try_cast("bigint")).alias("_i1"),
+    )
+    kind = (
+        F.when((F.col("_t") == "") | F.col("_t").startswith("#"), F.lit(SKIPPED))
+        .when(F.col("_n") < 2, F.lit(FIELD_COUNT))
+        .when(F.col("_i0").isNotNull() & F.col("_i1").isNotNull(), F.lit(EDGE))
+        .otherwise(F.lit(BAD_NUMBER))
+    )
+    kinds = digits.select(*keep, kind.alias("kind"), "_i0", "_i1")
+    is_edge = F.col("kind") == F.lit(EDGE)
+    return kinds.select(
+        *keep, "kind", F.when(is_edge, F.col("_i0")).alias("src"), F.when(is_edge, F.col("_i1")).alias("dst")
+    )
+
+
 def classify(lines: DataFrame) -> DataFrame:
     """Every raw row with its kind and ids (no de-duplication)."""
-    kind, src, dst = classify_line(F.col("line"))
-    return lines.select(
-        "file", "line_no", "loaded_at", kind.alias("kind"), src.alias("src"), dst.alias("dst")
-    )
+    return classify_rows(lines, ["file", "line_no", "loaded_at"])
 
 
 def latest_copies(lines: DataFrame) -> DataFrame:
@@ -58,7 +95,7 @@ def latest_copies(lines: DataFrame) -> DataFrame:
 
     Also gives the first and last ``loaded_at`` of the line.  Copies loaded at
     the same time are identical, so the three ``max_by`` values always come
-    from one copy.
+    from one copy.  Fixed-width values keep the aggregate a hash aggregate.
     """
     ts = F.col("loaded_at")
     return (
@@ -96,9 +133,10 @@ def edge_rejects(lines: DataFrame, latest: DataFrame | None = None) -> DataFrame
     bad = latest.where(F.col("kind").isin(FIELD_COUNT, BAD_NUMBER)).select(
         "file", "line_no", F.col("last_loaded_at").alias("loaded_at"), "kind"
     )
-    kind, _, _ = classify_line(F.col("line"))
-    raw_bad = lines.select("file", "line_no", "loaded_at", "line", kind.alias("raw_kind")).where(
-        F.col("raw_kind").isin(FIELD_COUNT, BAD_NUMBER)
+    raw_bad = (
+        classify_rows(lines, ["file", "line_no", "loaded_at", "line"])
+        .where(F.col("kind").isin(FIELD_COUNT, BAD_NUMBER))
+        .select("file", "line_no", "loaded_at", "line")
     )
     reason = F.when(F.col("kind") == F.lit(FIELD_COUNT), F.lit("field_count")).otherwise(F.lit("bad_number"))
     return (

@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+def table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``.
+
+    With ``spread``, a scan that yields fewer partitions than the cluster has
+    task slots (a table stored as a few large row groups) is spread evenly
+    over the slots before any parsing, so the per-line work runs in parallel.
+    A large table already scans in many splits and is returned unchanged.
+    """
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df

@@ -121,10 +121,7 @@ def run_in_degree_stream(
     raw = _file_stream(spark, folder, pattern, max_files_per_trigger)
     # State: every (file, line_no) seen so far; later copies are dropped.
     first_seen = raw.dropDuplicates(["file", "line_no"])
-    kind, src, dst = E.classify_line(F.col("line"))
-    classified = first_seen.select(
-        "file", "line_no", "loaded_at", "line", kind.alias("kind"), src.alias("src"), dst.alias("dst")
-    )
+    classified = E.classify_rows(first_seen, ["file", "line_no", "loaded_at", "line"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
