@@ -69,15 +69,41 @@ def out_adjacency(edges: DataFrame) -> DataFrame:
     )
 
 
-def in_adjacency(edges: DataFrame) -> DataFrame:
-    """``id, degree, srcs`` per destination, sources ascending, repeats kept."""
-    return edges.groupBy(F.col("dst").alias("id")).agg(
-        F.count(F.lit(1)).alias("degree"), F.sort_array(F.collect_list("src")).alias("srcs")
+def in_adjacency_chunks(edges: DataFrame, max_len: int = 100_000) -> DataFrame:
+    """``id, chunk, degree, srcs``: each destination's sources in sorted chunks.
+
+    A destination with in-degree d is split into ``ceil(d / max_len)``
+    chunks by a hash of the source (equal sources stay together), so each
+    list is built by its own task and holds about ``max_len`` elements; a hub
+    that receives a large share of all edges becomes many bounded rows.
+    ``degree`` is the in-degree of ``id`` on every chunk row.
+    """
+    deg = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
+    n_chunks = F.ceil(F.col("degree") / F.lit(max_len)).cast("int")
+    salted = edges.select("src", F.col("dst").alias("id")).join(deg, "id").select(
+        "id", "degree", "src", F.pmod(F.xxhash64("src"), n_chunks).alias("chunk")
+    )
+    return salted.groupBy("id", "chunk").agg(
+        F.first("degree").alias("degree"), F.sort_array(F.collect_list("src")).alias("srcs")
+    )
+
+
+def in_adjacency(edges: DataFrame, max_len: int = 100_000) -> DataFrame:
+    """``id, degree, srcs`` per destination, sources ascending, repeats kept.
+
+    The sources are first sorted in bounded chunks (``in_adjacency_chunks``);
+    only the final merge of a node's chunks meets in one task, which the
+    one-row-per-node output requires.
+    """
+    chunks = in_adjacency_chunks(edges, max_len)
+    return chunks.groupBy("id").agg(
+        F.first("degree").alias("degree"),
+        F.array_sort(F.flatten(F.collect_list("srcs"))).alias("srcs"),
     )
 
 
 def reverse_adjacency(in_adj: DataFrame) -> DataFrame:
-    """Edges recovered from in-adjacency rows: ``src, dst`` (a bag)."""
+    """Edges recovered from in-adjacency rows (whole lists or chunks): ``src, dst`` (a bag)."""
     return in_adj.select(F.explode("srcs").alias("src"), F.col("id").alias("dst"))
 
 

@@ -249,8 +249,8 @@ def adjacency_explode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reverse_adjacency(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Edges recovered by exploding the in-adjacency lists."""
-    return G.reverse_adjacency(G.in_adjacency(_edge_pairs(spark, base_dir)))
+    """Edges recovered by exploding the in-adjacency lists (built in bounded chunks)."""
+    return G.reverse_adjacency(G.in_adjacency_chunks(_edge_pairs(spark, base_dir)))
 
 
 def edge_weights(spark: SparkSession, base_dir: str) -> DataFrame:

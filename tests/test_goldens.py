@@ -222,3 +222,16 @@ def test_word_count_keeps_unicode_spaces_inside_tokens(spark):
     lines = spark.createDataFrame([("f", 0, "x\u00a0y z\u3000w\fv\r")], "file string, line_no bigint, line string")
     got = {r["word"]: r["cnt"] for r in WC.word_count(lines).collect()}
     assert got == {"x\u00a0y": 1, "z\u3000w": 1, "v": 1}
+
+
+def test_in_adjacency_chunks_rebuild_the_lists(spark):
+    # A hub (node 0) receiving 50 edges, with repeats, split into chunks of at most about 8.
+    edges = [(s % 13, 0) for s in range(50)] + [(1, 2), (3, 2), (1, 2)]
+    df = _edges(spark, edges)
+    chunks = G.in_adjacency_chunks(df, max_len=8)
+    sizes = [len(r["srcs"]) for r in chunks.where(F.col("id") == 0).collect()]
+    assert 1 < len(sizes) <= 7 and sum(sizes) == 50
+    whole = {r["id"]: (r["degree"], r["srcs"]) for r in G.in_adjacency(df, max_len=8).collect()}
+    assert whole == {0: (50, sorted(s % 13 for s in range(50))), 2: (3, [1, 1, 3])}
+    bag = sorted((r["src"], r["dst"]) for r in G.reverse_adjacency(chunks).collect())
+    assert bag == sorted(edges)
