@@ -157,7 +157,7 @@ def _wide(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _centres(spark: SparkSession, base_dir: str) -> KM.Centres:
-    return KM.collect_centres(P.centroid_vectors(table(spark, base_dir, "centroid_lines")))
+    return KM.collect_centres(P.centroid_vectors(table(spark, base_dir, "centroid_lines", spread=False)))
 
 
 def _run(spark: SparkSession, base_dir: str, metric: str, rounds: int = KM.ROUNDS, empty: str = "keep"):
@@ -176,7 +176,7 @@ def point_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def initial_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     """The initial centroid files, one value per set, cluster and dimension."""
-    return P.initial_centroids(table(spark, base_dir, "centroid_lines"))
+    return P.initial_centroids(table(spark, base_dir, "centroid_lines", spread=False))
 
 
 def _distance_to_first(spark: SparkSession, base_dir: str, metric: str) -> DataFrame:
@@ -234,7 +234,7 @@ def kmeans_update_l1(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _job(spark: SparkSession, base_dir: str, metric: str) -> DataFrame:
     out = scratch_path(spark, f"kmeans-{metric}")
-    result = kmeans_job(table(spark, base_dir, "point_lines"), table(spark, base_dir, "centroid_lines"), out, metric)
+    result = kmeans_job(table(spark, base_dir, "point_lines"), table(spark, base_dir, "centroid_lines", spread=False), out, metric)
     return result.curve.select("set_name", "iter", "cost")
 
 

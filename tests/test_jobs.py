@@ -69,8 +69,9 @@ def test_matmul_job_writes_ordered_cells_per_job(spark, small_dir, scratch):
         assert len(text) == n and keys == sorted(keys)
     status = spark.read.parquet(os.path.join(out, "status"))
     assert status.count() == table(spark, small_dir, "matrix_jobs").count()
-    reasons = {r["reason"] for r in spark.read.parquet(os.path.join(out, "rejects")).collect()}
-    assert reasons <= {"unknown_tag", "field_count", "bad_number", "superseded", "out_of_range"}
+    reasons = {r["reason"] for r in spark.read.parquet(os.path.join(out, "rejects", "lines")).collect()}
+    assert reasons <= {"unknown_tag", "field_count", "bad_number", "superseded"}
+    assert spark.read.parquet(os.path.join(out, "rejects", "out_of_range")).columns == ["job_id", "file", "line_no", "entry"]
 
 
 def test_word_count_job_writes_tab_lines(spark, small_dir, scratch):
