@@ -58,50 +58,53 @@ def node_roles(edges: DataFrame) -> DataFrame:
     )
 
 
-def out_adjacency(edges: DataFrame) -> DataFrame:
-    """``id, degree, dsts`` per source, destinations ascending, repeats kept.
-
-    The list of a node is one row by definition, so its size is the node's
-    out-degree; algorithms in this package never build it.
-    """
-    return edges.groupBy(F.col("src").alias("id")).agg(
-        F.count(F.lit(1)).alias("degree"), F.sort_array(F.collect_list("dst")).alias("dsts")
-    )
-
-
-def in_adjacency_chunks(edges: DataFrame, max_len: int = 100_000) -> DataFrame:
-    """``id, chunk, degree, srcs``: each destination's sources in sorted chunks.
-
-    A destination with in-degree d is split into ``ceil(d / max_len)``
-    chunks by a hash of the source (equal sources stay together), so each
-    list is built by its own task and holds about ``max_len`` elements; a hub
-    that receives a large share of all edges becomes many bounded rows.
-    ``degree`` is the in-degree of ``id`` on every chunk row.
+def _adjacency_chunks(edges: DataFrame, node: str, other: str, out: str, max_len: int) -> DataFrame:
+    """``id, chunk, degree, <out>``: each node's neighbours in sorted, bounded chunks.
+
+    A node of degree d is split into ``ceil(d / max_len)`` chunks by a hash
+    of the neighbour (equal neighbours stay together), so each list is built
+    by its own task and holds about ``max_len`` elements; a node holding a
+    large share of all edges becomes many bounded rows.  ``degree`` is the
+    node's degree on every chunk row.
     """
-    deg = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
+    deg = edges.groupBy(F.col(node).alias("id")).agg(F.count(F.lit(1)).alias("degree"))
     n_chunks = F.ceil(F.col("degree") / F.lit(max_len)).cast("int")
-    salted = edges.select("src", F.col("dst").alias("id")).join(deg, "id").select(
-        "id", "degree", "src", F.pmod(F.xxhash64("src"), n_chunks).alias("chunk")
+    salted = edges.select(F.col(node).alias("id"), F.col(other).alias("nb")).join(deg, "id").select(
+        "id", "degree", "nb", F.pmod(F.xxhash64("nb"), n_chunks).alias("chunk")
     )
     return salted.groupBy("id", "chunk").agg(
-        F.first("degree").alias("degree"), F.sort_array(F.collect_list("src")).alias("srcs")
+        F.first("degree").alias("degree"), F.sort_array(F.collect_list("nb")).alias(out)
     )
 
 
-def in_adjacency(edges: DataFrame, max_len: int = 100_000) -> DataFrame:
-    """``id, degree, srcs`` per destination, sources ascending, repeats kept.
-
-    The sources are first sorted in bounded chunks (``in_adjacency_chunks``);
-    only the final merge of a node's chunks meets in one task, which the
-    one-row-per-node output requires.
-    """
-    chunks = in_adjacency_chunks(edges, max_len)
+def _merge_chunks(chunks: DataFrame, out: str) -> DataFrame:
+    # Only the final merge of a node's sorted chunks meets in one task, which
+    # a one-row-per-node output requires.
     return chunks.groupBy("id").agg(
-        F.first("degree").alias("degree"),
-        F.array_sort(F.flatten(F.collect_list("srcs"))).alias("srcs"),
+        F.first("degree").alias("degree"), F.array_sort(F.flatten(F.collect_list(out))).alias(out)
     )
 
 
+def out_adjacency_chunks(edges: DataFrame, max_len: int = 100_000) -> DataFrame:
+    """``id, chunk, degree, dsts``: each source's destinations in sorted, bounded chunks."""
+    return _adjacency_chunks(edges, "src", "dst", "dsts", max_len)
+
+
+def out_adjacency(edges: DataFrame, max_len: int = 100_000) -> DataFrame:
+    """``id, degree, dsts`` per source, destinations ascending, repeats kept."""
+    return _merge_chunks(out_adjacency_chunks(edges, max_len), "dsts")
+
+
+def in_adjacency_chunks(edges: DataFrame, max_len: int = 100_000) -> DataFrame:
+    """``id, chunk, degree, srcs``: each destination's sources in sorted, bounded chunks."""
+    return _adjacency_chunks(edges, "dst", "src", "srcs", max_len)
+
+
+def in_adjacency(edges: DataFrame, max_len: int = 100_000) -> DataFrame:
+    """``id, degree, srcs`` per destination, sources ascending, repeats kept."""
+    return _merge_chunks(in_adjacency_chunks(edges, max_len), "srcs")
+
+
 def reverse_adjacency(in_adj: DataFrame) -> DataFrame:
     """Edges recovered from in-adjacency rows (whole lists or chunks): ``src, dst`` (a bag)."""
     return in_adj.select(F.explode("srcs").alias("src"), F.col("id").alias("dst"))

@@ -235,3 +235,10 @@ def test_in_adjacency_chunks_rebuild_the_lists(spark):
     assert whole == {0: (50, sorted(s % 13 for s in range(50))), 2: (3, [1, 1, 3])}
     bag = sorted((r["src"], r["dst"]) for r in G.reverse_adjacency(chunks).collect())
     assert bag == sorted(edges)
+
+
+def test_out_adjacency_from_chunks(spark):
+    # A source (node 9) sending 40 edges with repeats, split into chunks of about 6.
+    edges = [(9, d % 11) for d in range(40)] + [(1, 5), (1, 4)]
+    whole = {r["id"]: (r["degree"], r["dsts"]) for r in G.out_adjacency(_edges(spark, edges), max_len=6).collect()}
+    assert whole == {9: (40, sorted(d % 11 for d in range(40))), 1: (2, [4, 5])}
