@@ -1,16 +1,42 @@
-"""Free-text lines for word counting: ``(file, line_no, line)`` rows."""
+"""Raw text files as line tables: ``file, line_no, line``.
+
+The jobs of this library take line tables (the lines of text files with
+their file name and 0-based line number).  Two readers build them from files:
+
+* ``read_line_files`` keeps line numbers: each file is read whole (one row
+  per file, so one file must fit a task; the link, matrix, point and text
+  inputs come as chunk files of some ten thousand lines) and split at LF
+  with ``posexplode``.  A CR before the LF stays part of the line, as in the
+  stored tables.
+* ``read_text_files`` is the splittable scan for files too large to read
+  whole; it gives ``file, line`` without line numbers.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Plain text files as ``(file, line)`` rows, one per line (a splittable scan).
+def read_line_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``file, line_no, line`` for every line of every file under ``paths``.
 
-    Line numbers are not recoverable from a split scan; tables that need them
-    carry them as a column.
+    A final LF ends the last line rather than starting an empty one.
     """
-    from pyspark.sql import functions as F
+    whole = spark.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file"), F.col("value").alias("text")
+    )
+    body = F.regexp_replace(F.col("text"), "\n\\z", "")
+    return whole.where(F.col("text") != "").select(
+        "file", F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line")
+    ).select("file", F.col("line_no").cast("bigint").alias("line_no"), "line")
+
+
+def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Plain text files as ``file, line`` rows, one per line (a splittable scan)."""
+    return spark.read.text(paths).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+
 
-    return spark.read.text(paths).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
+def with_load_time(lines: DataFrame, loaded_at) -> DataFrame:
+    """Link lines with the time they were loaded (a TIMESTAMP_NTZ column expression)."""
+    return lines.select("file", "line_no", "line", loaded_at.cast("timestamp_ntz").alias("loaded_at"))
