@@ -1,7 +1,7 @@
 """Named queries over the link-graph table ``edge_lines``.
 
 Each query is a function of ``(spark, base_dir)`` that reads the tables of
-``base_dir`` and returns a DataFrame.  Reference SQL constants (DuckDB dialect,
+``base_dir`` and returns a DataFrame.  SQL constants (DuckDB dialect,
 raw tables registered as views under their names) state the same results
 independently; the tests compare both.
 """

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB result of reference SQL over the same tables.
+"""Compare a Spark result with a DuckDB result of an SQL statement over the same tables.
 
 Rows are compared as multisets.  Doubles match within a relative and absolute
 tolerance, because sums in a different order differ in the last bits.

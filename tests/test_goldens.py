@@ -242,3 +242,26 @@ def test_out_adjacency_from_chunks(spark):
     edges = [(9, d % 11) for d in range(40)] + [(1, 5), (1, 4)]
     whole = {r["id"]: (r["degree"], r["dsts"]) for r in G.out_adjacency(_edges(spark, edges), max_len=6).collect()}
     assert whole == {9: (40, sorted(d % 11 for d in range(40))), 1: (2, [4, 5])}
+
+
+def test_last_value_by_key_follows_the_order(spark):
+    from iterspark.operators.topk import last_value_by_key
+
+    rows = [("a", 1, 10, "x"), ("a", 3, 30, "y"), ("a", 2, 20, "z"), ("b", 5, 1, "w")]
+    df = spark.createDataFrame(rows, "k string, line_no int, v int, s string")
+    got = {r["k"]: (r["v"], r["s"]) for r in last_value_by_key(df, ["k"], ["v", "s"], ["line_no"]).collect()}
+    assert got == {"a": (30, "y"), "b": (1, "w")}
+
+
+def test_pagerank_top_list_padded_when_the_graph_is_small(spark, tmp_path):
+    from iterspark.plans.jobs import pagerank_job
+
+    # Made-up link lines of a three-node graph.
+    lines = spark.createDataFrame(
+        [("g", 0, "1\t2", "2026-03-01 00:00:00"), ("g", 1, "2\t3", "2026-03-01 00:00:00"), ("g", 2, "3\t1", "2026-03-01 00:00:00")],
+        "file string, line_no bigint, line string, loaded_at string",
+    ).withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz"))
+    out = pagerank_job(lines, str(tmp_path / "pr"), rounds=3, top=5, pad_top=True)
+    got = [(r["pos"], r["id"]) for r in out.top.orderBy("pos").collect()]
+    assert [p for p, _ in got] == [1, 2, 3, 4, 5]
+    assert [i for _, i in got][3:] == [-1, -1]
