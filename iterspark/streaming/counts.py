@@ -115,12 +115,29 @@ def run_in_degree_stream(
     root: str,
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
+    redelivery_window: str | None = None,
 ) -> StreamJob:
-    """Consume every link line file now in ``folder`` (names matching ``pattern``); resume from ``root``."""
+    """Consume every link line file now in ``folder`` (names matching ``pattern``); resume from ``root``.
+
+    Without ``redelivery_window`` every ``(file, line_no)`` ever seen stays in
+    the state store, so a copy delivered any time later is ignored.  With a
+    window such as ``"30 days"`` the state keeps a line only that long past
+    the newest load time seen (``dropDuplicatesWithinWatermark``), which
+    bounds the state when re-deliveries are known to arrive within it.
+    """
     job = StreamJob(spark, root)
     raw = _file_stream(spark, folder, pattern, max_files_per_trigger)
-    # State: every (file, line_no) seen so far; later copies are dropped.
-    first_seen = raw.dropDuplicates(["file", "line_no"])
+    if redelivery_window:
+        # Watermarks need a zoned timestamp; the load time is a wall-clock value.
+        first_seen = (
+            raw.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
+            .withWatermark("_event_time", redelivery_window)
+            .dropDuplicatesWithinWatermark(["file", "line_no"])
+            .drop("_event_time")
+        )
+    else:
+        # State: every (file, line_no) seen so far; later copies are dropped.
+        first_seen = raw.dropDuplicates(["file", "line_no"])
     classified = E.classify_rows(first_seen, ["file", "line_no", "loaded_at", "line"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:

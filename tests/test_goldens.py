@@ -265,3 +265,20 @@ def test_pagerank_top_list_padded_when_the_graph_is_small(spark, tmp_path):
     got = [(r["pos"], r["id"]) for r in out.top.orderBy("pos").collect()]
     assert [p for p, _ in got] == [1, 2, 3, 4, 5]
     assert [i for _, i in got][3:] == [-1, -1]
+
+
+def test_pagerank_until_converged_stops_at_the_first_small_change(spark):
+    edges = _edges(spark, B3_EDGES)
+    graph = PR.prepare_graph(edges)
+    history = PR.run_rounds(graph, rounds=100, epsilon=1e-6)
+    # Brute force: iterate until the largest change over all nodes is below 1e-6.
+    nodes = sorted({u for e in B3_EDGES for u in e})
+    prev = {u: (1.0 / len(nodes) if any(s == u for s, _ in B3_EDGES) else 0.0) for u in nodes}
+    for t in range(1, 101):
+        cur, _ = _brute_pagerank(B3_EDGES, t)
+        if max(abs(cur[u] - prev[u]) for u in nodes) < 1e-6:
+            break
+        prev = cur
+    assert history.last.t == t
+    got = {r["id"]: r["rank"] for r in PR.all_ranks(graph, history.last.ranks()).collect()}
+    assert got == pytest.approx(cur, abs=1e-12)

@@ -153,6 +153,14 @@ def test_in_degree_stream_ignores_redeliveries_across_restarts(spark, scratch):
     assert bad == {("e/f1", 4): "bad_number", ("e/f1", 5): "field_count", ("e/f3", 3): "bad_number"}
 
 
+def test_in_degree_stream_with_a_redelivery_window(spark, scratch):
+    src = os.path.join(scratch, "edges")
+    _write(spark, LOAD1, EDGE_SCHEMA, os.path.join(src, "l1.parquet"))
+    _write(spark, LOAD2, EDGE_SCHEMA, os.path.join(src, "l2.parquet"))
+    job = C.run_in_degree_stream(spark, src, os.path.join(scratch, "job"), max_files_per_trigger=1, redelivery_window="30 days")
+    assert {r["id"]: r["degree"] for r in C.in_degree_table(job).collect()} == {2: 3, 3: 1}
+
+
 def test_incremental_pagerank_reaches_the_cold_fixed_point(spark, scratch):
     rows = [("g/a", i, f"{s}\t{d}", T0) for i, (s, d) in enumerate([(1, 2), (2, 3), (3, 1), (4, 1), (2, 5)])]
     rows += [("g/b", i, f"{s}\t{d}", T1) for i, (s, d) in enumerate([(5, 1), (1, 3), (6, 2), (3, 3)])]
