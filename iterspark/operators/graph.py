@@ -153,7 +153,9 @@ def graph_summary(edges: DataFrame) -> DataFrame:
             .alias("n_self_loops"),
         )
     )
-    return pair_stats.crossJoin(node_stats).select(
+    # Both sides are one-row aggregates, put side by side.
+    one = F.lit(0).alias("_one")
+    return pair_stats.select("*", one).join(F.broadcast(node_stats.select("*", one)), "_one").select(
         "n_edges",
         "n_distinct_edges",
         "n_nodes",

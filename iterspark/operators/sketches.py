@@ -76,7 +76,8 @@ def heavy_hitters(words: DataFrame, share: float = 0.001, k: int = 10_000) -> Da
     )
     merged = parts.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("cnt").alias("c"))
     return (
-        merged.crossJoin(F.broadcast(totals))
+        merged.select("*", F.lit(0).alias("_one"))
+        .join(F.broadcast(totals.select("*", F.lit(0).alias("_one"))), "_one")
         .select("word", (F.col("c") + F.col("D")).cast("bigint").alias("cnt"), "T")
         .where(F.col("cnt") > F.lit(share) * F.col("T"))
         .select("word", "cnt")
