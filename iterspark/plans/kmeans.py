@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from iterspark.functions.vectors import array_distance
 from iterspark.operators import kmeans as KM
-from iterspark.plans.jobs import kmeans_job
+from iterspark.plans.jobs import dense_vectors_job, kmeans_job
 from iterspark.session import scratch_path
 from iterspark.sources import points as P
 from iterspark.sources.tables import table
@@ -165,8 +165,12 @@ def _run(spark: SparkSession, base_dir: str, metric: str, rounds: int = KM.ROUND
 
 
 def dense_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid 58-wide point vectors with their sum."""
-    return _points(spark, base_dir)
+    """Valid 58-wide point vectors with their sum; rejected lines go to quarantine.
+
+    Writes both tables in a fresh folder below the checkpoint folder.
+    """
+    out = scratch_path(spark, "dense-vectors")
+    return dense_vectors_job(table(spark, base_dir, "point_lines"), out)
 
 
 def point_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
