@@ -30,7 +30,7 @@ while the kernel runs in milliseconds, which is why the kernel is used here.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import collections
 
-from pyspark.sql import functions as F
 
 from iterspark.operators import graph as G
 from iterspark.operators import sketches as S

@@ -12,7 +12,6 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from iterspark.operators import pagerank as PR
 from iterspark.sources import edges as E
