@@ -334,7 +334,7 @@ def pagerank_all(spark: SparkSession, base_dir: str) -> DataFrame:
 def pagerank_top10(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole PageRank job delivering the ten best-ranked nodes, lower id first on equal rank."""
     lines = table(spark, base_dir, "edge_lines")
-    return pagerank_job(lines, scratch_path(spark, "pagerank-top10"), top=10).top
+    return pagerank_job(lines, scratch_path(spark, "pagerank-top10"), top=10, write_all=False).top
 
 
 def pagerank_teleport(spark: SparkSession, base_dir: str) -> DataFrame:

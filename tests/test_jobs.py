@@ -81,3 +81,13 @@ def test_word_count_job_writes_tab_lines(spark, small_dir, scratch):
     assert len(text) == counts.count()
     words = [x.rsplit("\t", 1)[0] for x in text]
     assert words == sorted(words)
+
+
+def test_pagerank_job_top_only(spark, small_dir, scratch):
+    lines = table(spark, small_dir, "edge_lines")
+    out = os.path.join(scratch, "top")
+    result = J.pagerank_job(lines, out, rounds=3, top=4, write_all=False)
+    assert not os.path.exists(os.path.join(out, "ranks_text"))
+    full = J.pagerank_job(lines, os.path.join(scratch, "all"), rounds=3, top=4)
+    assert [tuple(r) for r in result.top.orderBy("pos").collect()] == [tuple(r) for r in full.top.orderBy("pos").collect()]
+    assert len(_text(os.path.join(out, "top_text"))) == 4
