@@ -4,57 +4,76 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from itertools import islice
 
 import numpy as np
 
-#: Words whose ids a worker remembers at most.
-REMEMBERED = 400_000
+#: A worker drops the ids of words it has not met while it learnt this many others.
+REMEMBERED = 250_000
+#: Texts whose new words are encoded in one call.
+TOGETHER = 64
+
+
+#: ASCII punctuation that ends words; after a letter or digit it is always split off as one run.
+PUNCTUATION = b".,;:!?%$#&*()|-\""
 
 
 class WordTokenizer:
     """Ids of texts under a tokenizer that never joins text across blanks.
 
-    Such a tokenizer (lower case, words split before the merges) gives a text the
-    ids of its blank-separated words in a row.  Most words of a corpus repeat, so
-    each worker keeps the ids of those it has seen; new words are encoded many at
-    a time, parted by a special token.
+    Such a tokenizer (lower case, letters split from the rest before the merges,
+    word ends marked ``</w>``) gives a text the ids of its blank-separated words
+    in a row.  Most words of a corpus repeat, so each worker keeps the ids of
+    those it has seen and encodes only new ones, many at a time.
     """
 
-    def __init__(self, path: str, part: str = "<|endoftext|>"):
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._part, self._part_id = part, self._tokenizer.token_to_id(part)
+        self._ends = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
+        self._ends[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._ids: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, dtype="<u4") for x in found]
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-
-    def _learn(self, new: list[bytes]) -> None:
-        plain = [w for w in new if b"<|" not in w]
-        if plain:
-            ids = self._encode(self._part.join(w.decode() for w in plain))
-            ends = np.append(np.flatnonzero(ids == self._part_id), len(ids))
-            start = 0
-            for word, end in zip(plain, ends.tolist(), strict=True):
-                self._ids[word] = ids[start:end].tobytes()
-                start = end + 1
+    def _learn(self, new: set[bytes]) -> None:
+        """Remember the ids of the words ``new``."""
+        if not new:
+            return
+        parts = {}
         for word in new:
-            if b"<|" in word:
-                self._ids[word] = self._encode(word.decode()).tobytes()
+            stem = word.rstrip(PUNCTUATION)
+            if stem and stem != word and stem[-4:].decode(errors="ignore")[-1:].lower().isalnum():
+                parts[word] = stem, word[len(stem) :]
+        plain = [w for w in (new - parts.keys()).union(*parts.values()) if w not in self._ids]
+        letters = [w for w in plain if w.decode().isalpha()]
+        if letters:  # one run of letters each, so one word end each
+            ids = self._encode([b" ".join(letters).decode()])[0]
+            ends = (np.flatnonzero(self._ends[ids]) + 1).tolist()
+            if len(ends) == len(letters):
+                self._ids |= {w: ids[a:b].tobytes() for w, a, b in zip(letters, [0, *ends], ends, strict=False)}
+        rest = [w for w in plain if w not in self._ids]
+        self._ids |= {w: ids.tobytes() for w, ids in zip(rest, self._encode([w.decode() for w in rest]), strict=True)}
+        self._ids |= {word: self._ids[stem] + self._ids[tail] for word, (stem, tail) in parts.items()}
 
     def encode(self, texts: Iterable[str | None]) -> Iterable[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers; null counts as empty."""
-        for text in texts:
-            words = (text or "").encode().lower().split()
-            new = [w for w in set(words) if w not in self._ids]
-            if new:
-                if len(self._ids) + len(new) > REMEMBERED:
-                    self._ids.clear()
-                    new = list(set(words))
-                self._learn(new)
-            yield b"".join(map(self._ids.__getitem__, words))
+        texts = iter(texts)
+        while some := list(islice(texts, TOGETHER)):
+            split = [(text or "").encode().lower().split() for text in some]
+            if len(self._ids) > REMEMBERED:
+                self._ids, self._older = {}, self._ids
+            new = [w for w in set().union(*split) if w not in self._ids]
+            met = {w: self._older[w] for w in new if w in self._older}
+            self._ids |= met
+            self._learn({w for w in new if w not in met})
+            for words in split:
+                yield b"".join(map(self._ids.__getitem__, words))
 
 
 _loaded: dict[str, WordTokenizer] = {}
