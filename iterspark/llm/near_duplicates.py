@@ -3,8 +3,8 @@
 One pass hashes each document's shingle set once into bins (one-permutation
 hashing); empty bins borrow from a random filled one (optimal densification).
 Bins are banded into buckets.  In a bucket all members are compared with a hub,
-a star instead of all pairs; hubs then leave, and buckets whose members are not
-yet one component go on with more hubs, so no pair that matters stays untested.
+a star instead of all pairs; buckets whose members are not yet one component go
+on with other hubs until no new link turns up.
 Every link is confirmed on the full shingle sets.
 """
 
@@ -98,19 +98,22 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def similar_sets(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """``node, component`` over all links among ``members(bucket, id)``.
+    """``node, component`` over the links among ``members(bucket, id)``.
 
-    Round r compares each bucket's members with 16^r hubs.  Members already in one
-    component need no further test.
+    Each round compares every bucket's members with one hub, so pairs never
+    outnumber members: first the smallest id, then, where a bucket still holds
+    several components, a random member of each bucket (a document has up to 32
+    of them).  Rounds end when one finds no new link.
     """
     shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = staged(members.join(staged(shared.select("bucket"), "buckets"), "bucket").withColumn("label", F.col("id")), "members")
     ids = staged(members.select(F.col("id").alias("doc_id")).distinct(), "member-ids")
     texts = staged(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id"), "member-texts")
-    links, tested, hubs_per_bucket = None, None, 1
+    links, tested, turn = None, None, 0
     while True:
-        star = F.pmod(F.xxhash64("id"), F.lit(hubs_per_bucket))
-        hubs = staged(members.groupBy("bucket", star.alias("star")).agg(F.min(F.struct("id", "label")).alias("hub")), "hubs")
+        chance = F.xxhash64("id", "bucket", F.lit(turn)) if turn else F.col("id")
+        hub = F.min(F.struct(chance.alias("chance"), "id", "label")).alias("hub")
+        hubs = staged(members.groupBy("bucket").agg(hub), "hubs")
         pairs = (
             members.join(hubs, "bucket")
             .where("label <> hub.label")
@@ -118,19 +121,17 @@ def similar_sets(members: DataFrame, docs: DataFrame) -> DataFrame:
             .distinct()
         )
         pairs = staged(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        tested = pairs if tested is None else tested.union(pairs)
         found = staged(confirmed(pairs, texts), "similar")
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            labels = staged(components(links), "labels")
-        rest = members.join(hubs.select("bucket", F.col("hub.id").alias("id")), ["bucket", "id"], "left_anti")
-        rest = rest.drop("label").join(labels.withColumnsRenamed({"node": "id", "component": "label"}), "id", "left")
-        rest = staged(rest.select("bucket", "id", F.coalesce("label", "id").alias("label")), "members")
-        mixed_up = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        members = staged(rest.join(staged(mixed_up.select("bucket"), "buckets"), "bucket"), "members")
-        if members.isEmpty():
+        links, tested = (found, pairs) if links is None else (links.union(found), tested.union(pairs))
+        if turn and found.isEmpty():
             return labels
-        hubs_per_bucket *= 16
+        labels = staged(components(links), "labels")
+        named = labels.withColumnsRenamed({"node": "id", "component": "label"})
+        rest = members.drop("label").join(named, "id", "left")
+        rest = staged(rest.select("bucket", "id", F.coalesce("label", "id").alias("label")), "members")
+        several = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        members = staged(rest.join(staged(several.select("bucket"), "buckets"), "bucket"), "members")
+        turn += 1
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
