@@ -1,11 +1,13 @@
 """Score texts with a byte-level language model: prediction by partial matching (PPM).
 
-The model is a trie of byte contexts inside words, each with the bytes that
-followed it; frequent words are in it whole.  A byte is predicted from the longest
-context that has seen it; escaping to a shorter context costs what PPM method C
-estimates, and bytes that the longer context has seen are excluded there.  While
-a text is read the model adapts: words it has used become likelier.  Word counts
-over all training texts give the contexts and a unigram baseline.
+A word is predicted whole where the training texts have it, and the price of an
+escape and its spelling is paid where they have not.  Spelling follows a trie of byte
+contexts inside words, each with the bytes that followed it: a byte is predicted
+from the longest context that has seen it; escaping to a shorter context costs what
+PPM method C estimates, and bytes that the longer context has seen are excluded
+there.  Word frequencies are kept per language and a text's probability is the
+mean over languages, so its own language need not be known.  All word counts take
+part: those of frequent words travel with the tasks, the others are joined.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,28 +25,40 @@ from iterspark.llm.common import read, staged
 
 #: Bytes of context; a word begins with a blank and ends before the next one.
 ORDER = 6
-#: The most frequent (context, byte) pairs make up the model that travels with the tasks.
-MODEL_SIZE = 300_000
-#: The counts of so many frequent words travel too; rarer words are joined.
-FREQUENT = 150_000
-#: After this many words a text's own words weigh as much as the corpus.
-ADAPTS = 600
+#: The trie keeps what makes up at least one in so many bytes of the training texts.
+TRIE_SHARE = 3_000_000
+#: Words that make up at least one in so many travel with the tasks, so there are never more of them.
+FREQUENT_SHARE = 500_000
+#: Languages with at least one in so many training texts have frequencies of their own.
+LANGUAGE_SHARE = 32
+#: Weight of the text's language against all languages in a word's frequency.
+OWN_LANGUAGE = 0.95
+#: Probability that a text repeats one of the infrequent words it has used.
+REPEATS = 0.01
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word, n`` over all texts, A-Z lower-cased."""
+def word_counts(docs: DataFrame, languages: int) -> DataFrame:
+    """``word, n, parts`` over all texts, A-Z lower-cased; ``parts`` are the counts by ``language`` number."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
+        def table() -> pa.RecordBatch:
+            words, numbers = zip(*found, strict=True) if found else ([], [])
+            columns = [pa.array(words, pa.binary()), pa.array(numbers, pa.int32()), pa.array(list(found.values()), pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["word", "language", "n"])
+
+        found: Counter[tuple[bytes, int]] = Counter()
         for batch in batches:
-            for text in batch["text"]:
-                found.update((text.as_py() or "").encode().lower().split())
-            if len(found) > 300_000:
-                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
-                found = Counter()
-        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
+            for text, language in zip(batch["text"], batch["language"].to_pylist(), strict=True):
+                for word, n in Counter((text.as_py() or "").encode().lower().split()).items():
+                    found[word, language] += n
+                if len(found) > 300_000:
+                    yield table()
+                    found.clear()
+        yield table()
 
-    return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    part = lambda i: F.sum(F.when(F.col("language") == i, F.col("n")).otherwise(0))
+    counted = docs.select("text", "language").mapInArrow(count, "word binary, language int, n long")
+    return counted.groupBy("word").agg(F.sum("n").alias("n"), F.array(*map(part, range(languages))).alias("parts"))
 
 
 def context_counts(counts: DataFrame) -> DataFrame:
@@ -80,7 +95,6 @@ class ByteModel:
             self._escape[context] = len(known) / total / max(1 - shorter, 1e-9)
             for byte, n in known.items():
                 self._seen[context + byte] = n / total
-        self._words: dict[bytes, float] = {}
 
     def _chance(self, context: bytes, byte: bytes) -> float:
         """The probability of ``byte`` after ``context``."""
@@ -94,36 +108,26 @@ class ByteModel:
                 return factor / 256
             context = context[1:]
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_words": {}}
-
     def spelled(self, word: bytes) -> float:
-        """The probability of the bytes of ``word`` and the blank after it."""
-        known = self._words.get(word)
-        if known is None:
-            whole, known = b" " + word + b" ", 1.0
-            for i in range(1, len(whole)):
-                known *= self._chance(whole[max(0, i - ORDER) : i], whole[i : i + 1])
-            if len(self._words) > 200_000:
-                self._words.clear()
-            self._words[word] = known = max(known, 1e-300)
-        return known
-
-    def text(self, words: list[bytes], frequent: dict[bytes, int], n_words: int, escape: float) -> float:
-        """Log10 probability of the words in a row.
-
-        ``frequent`` words have their share of ``n_words``, others are spelled at
-        the price of ``escape``; the text's own words so far are mixed in.
-        """
-        own: dict[bytes, int] = {}
-        total = 0.0
-        for place, word in enumerate(words):
-            n = frequent.get(word)
-            chance = n / n_words if n else escape * self.spelled(word)
-            before = own.get(word, 0)
-            total += math.log10((ADAPTS * chance + before) / (ADAPTS + place))
-            own[word] = before + 1
-        return total
+        """The log10 probability of the bytes of ``word`` and the blank after it."""
+        whole = b" " + word + b" "
+        return sum(math.log10(self._chance(whole[max(0, i - ORDER) : i], whole[i : i + 1])) for i in range(1, len(whole)))
+
+
+def numbered_languages(docs: DataFrame, training: Column) -> tuple[DataFrame, list[int]]:
+    """``docs`` with ``language``, a number, and the training texts per number.
+
+    Number 0 pools rare and missing languages; a table without ``lang`` has no other.
+    """
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    sizes = staged(docs.where(training).groupBy(lang.alias("lang")).agg(F.count("*").alias("n")), "languages")
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    large = sizes.where(F.col("lang").isNotNull() & (F.col("n") * LANGUAGE_SHARE >= total)).orderBy("lang").collect()
+    number = F.lit(0)
+    for i, row in enumerate(large, 1):
+        number = F.when(lang == row["lang"], i).otherwise(number)
+    n_docs = [row["n"] for row in large]
+    return docs.withColumn("language", number), [total - sum(n_docs), *n_docs]
 
 
 def scored(docs: DataFrame, training: Column) -> DataFrame:
@@ -131,64 +135,98 @@ def scored(docs: DataFrame, training: Column) -> DataFrame:
 
     ``training`` says which rows are learnt from.  A text's tokens are its words
     and one end.  ``base_score`` is the unigram log10 probability with 0.5 added
-    to every count, ``score`` that of the byte model.  Null texts are empty.
+    to every count, ``score`` that of the byte model.  Null texts are empty.  The
+    language of a row counts only where the row is learnt from.
     """
-    counts = staged(word_counts(docs.where(training)), "word-counts")
-    n_docs = docs.where(training).count()
-    sums = counts.agg(F.sum("n"), F.count("*")).first()
-    n_all, kinds = (sums[0] or 0) + n_docs, sums[1] + (n_docs > 0)
-    unit = math.log10(n_all + 0.5 * (kinds + 1))
-    top = context_counts(counts).orderBy(F.desc("n"), "pair").limit(MODEL_SIZE).toArrow()
-    model = ByteModel(dict(zip(top["pair"].to_pylist(), top["n"].to_pylist(), strict=True)))
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    frequent = dict(zip(top["word"].to_pylist(), top["n"].to_pylist(), strict=True))
-    n_words = max(n_all - n_docs, 1)
-    escape = max(n_words - sum(frequent.values()), len(frequent), 1) / n_words
-    end = math.log10((n_docs + 0.5) / (n_all + 0.5)), math.log10(max(n_all - n_docs, 0) + 0.5) - math.log10(n_all + 0.5)
-    shared = docs.sparkSession.sparkContext.broadcast((model, frequent, {w: math.log10(n + 0.5) for w, n in frequent.items()}))
+    docs, docs_by_language = numbered_languages(docs, training)
+    languages, n_docs = len(docs_by_language), sum(docs_by_language)
+    counts = staged(word_counts(docs.where(training), languages), "word-counts")
+    sums = counts.agg(
+        F.sum("n"), F.count("*"), F.sum((F.col("n") == 1).cast("long")), *[F.sum(F.get("parts", F.lit(i))) for i in range(languages)]
+    ).first()
+    n_words, kinds, single, *words_by_language = (x or 0 for x in sums)
+    n_all = n_words + n_docs
+    unit = math.log10(n_all + 0.5 * (kinds + (n_docs > 0) + 1))
+    escape = (single + 1) / (n_words + 2)
+
+    share = lambda i: F.get("parts", F.lit(i)) * (OWN_LANGUAGE / max(words_by_language[i], 1)) + F.col("n") * ((1 - OWN_LANGUAGE) / max(n_words, 1))
+    chances = F.array(*[F.log10(share(i) * (1 - escape)) for i in range(languages)])
+    known = counts.select("word", F.log10(F.col("n") + 0.5).alias("base"), "n", chances.alias("chances"))
+    top = known.where(F.col("n") * FREQUENT_SHARE >= n_words).toArrow()
+    places = {word: i for i, word in enumerate(top["word"].to_pylist())}
+    logs = np.array(top["chances"].to_pylist(), dtype=np.float64).reshape(-1, languages)
+    shared = docs.sparkSession.sparkContext.broadcast((places, np.column_stack([top["base"].to_numpy(), logs])))
+    another = math.log10((n_words + 0.5) / (n_all + 1)) + math.log10(1 - REPEATS)
+    end = math.log10((n_docs + 0.5) / (n_all + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, frequent, logs = shared.value
+        places, logs = shared.value
         for batch in batches:
-            columns: list[list] = [[], [], [], [], []]
+            columns: list[list] = [[], [], [], [], [], [], []]
             for text in batch["text"]:
-                words = (text.as_py() or "").encode().lower().split()
-                rare = [w for w in words if w not in frequent]
-                base = [logs[w] for w in words if w in logs]
-                total = model.text(words, frequent, n_words, escape) + len(words) * end[1] + end[0]
-                for column, value in zip(columns, (len(words) + 1, len(base), sum(base), total, rare), strict=True):
+                found = Counter((text.as_py() or "").encode().lower().split())
+                rare = {word: n for word, n in found.items() if word not in places}
+                met = [(places[word], n) for word, n in found.items() if word in places]
+                index, times = np.array(met, dtype=np.int64).reshape(-1, 2).T
+                total = (times[:, None] * logs[index]).sum(axis=0)
+                n_words, again = found.total(), sum(rare.values()) - len(rare)
+                common = n_words * another + end + (again * math.log10(REPEATS / len(rare)) if again else 0.0)
+                values = (n_words + 1, int(times.sum()), float(total[0]), common, total[1:], list(rare), list(rare.values()))
+                for column, value in zip(columns, values, strict=True):
                     column.append(value)
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
+            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.float64()), pa.list_(pa.binary()), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_id"], *map(pa.array, columns, kinds)],
-                ["doc_id", "text_id", "n_tokens", "n_frequent", "frequent_sum", "score", "rare"],
+                [batch["doc_id"], *map(pa.array, columns, kinds)],
+                ["doc_id", "n_tokens", "n_frequent", "frequent_sum", "common", "chances", "rare", "times"],
             )
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("text_id"), "text").mapInArrow(
-        score, "doc_id long, text_id long, n_tokens long, n_frequent long, frequent_sum double, score double, rare array<binary>"
+    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        score,
+        "doc_id long, n_tokens long, n_frequent long, frequent_sum double, common double, chances array<double>, rare array<binary>, times array<long>",
     )
-    rows = staged(rows, "text-scores")
-    # Equal rows have equal sums: their rare words are added up together and divided by the number of rows.
-    rare = rows.where(F.size("rare") > 0).select("text_id", F.posexplode("rare").alias("place", "word"))
+    rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    rare = rows.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", F.col("r.rare").alias("word"), F.col("r.times").alias("times"))
+    new = spelled(rare.select("word").distinct().join(counts, "word", "left_anti"), context_counts(counts), math.log10(escape))
+    new = new.select("word", F.lit(math.log10(0.5)).alias("base"), F.lit(0).cast("long").alias("n"), F.array_repeat("chance", languages).alias("chances"))
     sums = (
-        rare.join(counts, "word", "left")
-        .groupBy("text_id")
+        rare.join(known.where(F.col("n") * FREQUENT_SHARE < n_words).union(new), "word")
+        .groupBy("row")
         .agg(
-            F.sum(F.when(F.col("place") == 0, 1).otherwise(0)).alias("rows"),
-            F.count("n").alias("n_rare"),
-            F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.5))).alias("rare_sum"),
+            F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_rare"),
+            F.sum(F.col("base") * F.col("times")).alias("rare_sum"),
+            *[F.sum(F.get("chances", F.lit(i))).alias(f"rare_{i}") for i in range(languages)],
         )
     )
-    end_known = int(n_docs > 0)
-    return rows.join(sums, "text_id", "left").select(
+    joined = rows.select("row", "doc_id", "n_tokens", "n_frequent", "frequent_sum", "common", "chances").join(sums, "row", "left")
+    prior = [math.log10((n + 0.5) / (n_docs + 0.5 * languages)) for n in docs_by_language]
+    each = [F.get("chances", F.lit(i)) + F.coalesce(f"rare_{i}", F.lit(0.0)) + prior[i] for i in range(languages)]
+    joined = joined.withColumn("each", F.array(*each)).withColumn("best", F.array_max("each"))
+    mean = F.col("best") + F.log10(F.aggregate("each", F.lit(0.0), lambda total, x: total + F.pow(F.lit(10.0), x - F.col("best"))))
+    return joined.select(
         "doc_id", "n_tokens",
-        (F.col("n_frequent") + F.coalesce(F.expr("n_rare div rows"), F.lit(0)) + end_known).alias("n_known"),
+        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + int(n_docs > 0)).alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"),
-        (F.col("frequent_sum") + F.coalesce(F.col("rare_sum") / F.col("rows"), F.lit(0.0)) + math.log10(n_docs + 0.5) - F.col("n_tokens") * unit).alias("base_score"),
-        "score",
+        (F.col("frequent_sum") + F.coalesce("rare_sum", F.lit(0.0)) + math.log10(n_docs + 0.5) - F.col("n_tokens") * unit).alias("base_score"),
+        (F.col("common") + mean).alias("score"),
     )
 
 
+def spelled(words: DataFrame, pairs: DataFrame, escape: float) -> DataFrame:
+    """``word, chance``: log10 probability of spelling each of the ``words``, ``escape`` included."""
+    pairs = staged(pairs, "byte-contexts")
+    n_bytes = pairs.where(F.octet_length("pair") == 1).agg(F.sum("n")).first()[0] or 0
+    trie = pairs.where(F.col("n") * TRIE_SHARE >= n_bytes).toArrow()
+    model = ByteModel(dict(zip(trie["pair"].to_pylist(), trie["n"].to_pylist(), strict=True)))
+    shared = words.sparkSession.sparkContext.broadcast(model)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chances = [shared.value.spelled(word) + escape for word in batch["word"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(chances, pa.float64())], ["word", "chance"])
+
+    return words.select("word").mapInArrow(spell, "word binary, chance double")
+
+
 def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document under a model that never saw a fifth of them, chosen by their ids."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
