@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from iterspark.functions.vectors import array_distance
 from iterspark.operators import kmeans as KM
@@ -303,3 +304,23 @@ def kmeans_restart_stability(spark: SparkSession, base_dir: str) -> DataFrame:
     result = _run(spark, base_dir, "l1")
     final = KM.assign(_wide(spark, base_dir), result.centres, "l1", P.DIM)
     return co_assignment(final, "c1", "c2")
+
+
+def curve_shape(curve: DataFrame) -> DataFrame:
+    """Per set whether the cost of ``curve(set_name, iter, cost)`` falls every round, and where it rises.
+
+    A change of at most 1e-9 of the cost before it is rounding and counts as neither.
+    """
+    before = F.lag("cost").over(Window.partitionBy("set_name").orderBy("iter"))
+    steps = curve.withColumn("before", before).where("before is not null")
+    change, least = F.col("cost") - F.col("before"), 1e-9 * F.col("before")
+    return steps.groupBy("set_name").agg(
+        F.min(change < -least).alias("always_falls"),
+        F.sort_array(F.collect_list(F.when(change > least, F.col("iter").cast("int")))).alias("rising_rounds"),
+    )
+
+
+def kmeans_curve_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shape of the cost curves of both whole k-means jobs."""
+    shape = lambda curve, metric: curve_shape(curve).select("set_name", F.lit(metric).alias("metric"), "always_falls", "rising_rounds")
+    return shape(kmeans_l1(spark, base_dir), "l1").union(shape(kmeans_l2(spark, base_dir), "l2"))

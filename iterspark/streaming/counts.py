@@ -12,11 +12,10 @@ twice.
 * Word count: a streaming aggregation in update mode.  The running count of
   every word lives in the state store; a micro-batch emits only the words it
   changed, with their new totals.  The table is the latest total per word.
-* In-degree: streaming de-duplication on ``(file, line_no)`` keeps every
-  line seen so far in the state store, so a re-delivered file is not counted
-  again.  Each micro-batch writes its invalid lines to quarantine and the
-  in-degree increments of its new valid edges; the table is the sum of the
-  increments per node.
+* In-degree: a streaming aggregation keeps the latest copy of every
+  ``(file, line_no)``, so a re-delivered file is not counted again.  Each
+  micro-batch writes the lines it changed; the table counts valid lines per
+  destination, and invalid ones are the quarantine.
 """
 
 from __future__ import annotations
@@ -43,24 +42,16 @@ class StreamJob:
         return f"{self.root.rstrip('/')}/checkpoint"
 
 
-def _file_stream(
-    spark: SparkSession, folder: str, pattern: str | None, max_files_per_trigger: int | None
-) -> DataFrame:
-    """A Parquet file stream over the files of ``folder`` whose names match ``pattern``.
+def _file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
+    """A stream over the Parquet file or folder of Parquet files at ``path``.
 
-    New files that appear in the folder are picked up by later runs; files
+    New files that appear in a folder are picked up by later runs; files
     already consumed are remembered in the checkpoint and never read again.
     """
-    reader = spark.read
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    schema = reader.parquet(folder).schema
-    stream = spark.readStream.schema(schema)
-    if pattern:
-        stream = stream.option("pathGlobFilter", pattern)
+    stream = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return stream.parquet(folder)
+    return stream.parquet(path)
 
 
 def _run_available(df: DataFrame, job: StreamJob, sink, output_mode: str) -> None:
@@ -81,14 +72,13 @@ def _run_available(df: DataFrame, job: StreamJob, sink, output_mode: str) -> Non
 
 def run_word_count_stream(
     spark: SparkSession,
-    folder: str,
+    path: str,
     root: str,
-    pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamJob:
-    """Consume every text line file now in ``folder`` (names matching ``pattern``); resume from ``root``."""
+    """Consume every text line file now at ``path``; resume from ``root``."""
     job = StreamJob(spark, root)
-    words = _file_stream(spark, folder, pattern, max_files_per_trigger).select(
+    words = _file_stream(spark, path, max_files_per_trigger).select(
         F.explode(tokens(F.col("line"))).alias("word")
     )
     running = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
@@ -111,69 +101,59 @@ def word_count_table(job: StreamJob) -> DataFrame:
 
 def run_in_degree_stream(
     spark: SparkSession,
-    folder: str,
+    path: str,
     root: str,
-    pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     redelivery_window: str | None = None,
 ) -> StreamJob:
-    """Consume every link line file now in ``folder`` (names matching ``pattern``); resume from ``root``.
-
-    Without ``redelivery_window`` every ``(file, line_no)`` ever seen stays in
-    the state store, so a copy delivered any time later is ignored.  With a
-    window such as ``"30 days"`` the state keeps a line only that long past
-    the newest load time seen (``dropDuplicatesWithinWatermark``), which
-    bounds the state when re-deliveries are known to arrive within it.
+    """Consume every link line file now at ``path``; resume from ``root``.
+
+    The latest copy of a line by load time counts, in whatever order files
+    arrive; its ids are kept in the state store per ``(file, line_no)``.  With
+    ``redelivery_window``, such as ``"30 days"``, the state keeps a line only
+    that long past the newest load time seen and its first copy counts
+    (``dropDuplicatesWithinWatermark``): for sources that deliver files again
+    unchanged and within a bounded time.
     """
     job = StreamJob(spark, root)
-    raw = _file_stream(spark, folder, pattern, max_files_per_trigger)
+    raw = _file_stream(spark, path, max_files_per_trigger)
     if redelivery_window:
         # Watermarks need a zoned timestamp; the load time is a wall-clock value.
-        first_seen = (
+        raw = (
             raw.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
             .withWatermark("_event_time", redelivery_window)
             .dropDuplicatesWithinWatermark(["file", "line_no"])
             .drop("_event_time")
         )
-    else:
-        # State: every (file, line_no) seen so far; later copies are dropped.
-        first_seen = raw.dropDuplicates(["file", "line_no"])
-    classified = E.classify_rows(first_seen, ["file", "line_no", "loaded_at", "line"])
+    rejected = F.col("kind").isin(E.FIELD_COUNT, E.BAD_NUMBER)
+    lines = E.classify_rows(raw, ["file", "line_no", "loaded_at", "line"]).select(
+        "file", "line_no", F.struct("loaded_at", "kind", "dst", F.when(rejected, F.col("line")).alias("line")).alias("copy")
+    )
+    if not redelivery_window:
+        lines = lines.groupBy("file", "line_no").agg(F.max("copy").alias("copy"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            rejects = batch.where(F.col("kind").isin(E.FIELD_COUNT, E.BAD_NUMBER)).select(
-                "file",
-                "line_no",
-                "loaded_at",
-                F.when(F.col("kind") == F.lit(E.FIELD_COUNT), F.lit("field_count"))
-                .otherwise(F.lit("bad_number"))
-                .alias("reason"),
-                "line",
-            )
-            write_batch(rejects, job.root, "rejects", batch_id)
-            increments = (
-                batch.where(F.col("kind") == F.lit(E.EDGE))
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.count(F.lit(1)).alias("degree"))
-            )
-            write_batch(increments, job.root, "increments", batch_id)
-        finally:
-            batch.unpersist()
-
-    _run_available(classified, job, sink, "append")
+        write_batch(batch.select("file", "line_no", "copy.*"), job.root, "lines", batch_id)
+
+    _run_available(lines, job, sink, "append" if redelivery_window else "update")
     return job
 
 
+def _current_lines(job: StreamJob) -> DataFrame:
+    """``file, line_no, copy``: what each line last turned out to be."""
+    schema = "file string, line_no bigint, loaded_at timestamp_ntz, kind int, dst bigint, line string"
+    copy = F.struct("loaded_at", "kind", "dst", "line")
+    return read_batches(job.spark, job.root, "lines", schema).groupBy("file", "line_no").agg(F.max(copy).alias("copy"))
+
+
 def in_degree_table(job: StreamJob) -> DataFrame:
-    """``id, degree``: summed increments per destination."""
-    inc = read_batches(job.spark, job.root, "increments", "id bigint, degree bigint")
-    return inc.groupBy("id").agg(F.sum("degree").cast("bigint").alias("degree"))
+    """``id, degree``: edges into each destination."""
+    edges = _current_lines(job).where(F.col("copy.kind") == F.lit(E.EDGE))
+    return edges.groupBy(F.col("copy.dst").alias("id")).agg(F.count("*").alias("degree"))
 
 
 def quarantined_lines(job: StreamJob) -> DataFrame:
     """Invalid link lines seen by the in-degree stream."""
-    return read_batches(
-        job.spark, job.root, "rejects", "file string, line_no bigint, loaded_at timestamp_ntz, reason string, line string"
-    )
+    reason = F.when(F.col("copy.kind") == F.lit(E.FIELD_COUNT), F.lit("field_count")).otherwise(F.lit("bad_number"))
+    bad = _current_lines(job).where(F.col("copy.kind").isin(E.FIELD_COUNT, E.BAD_NUMBER))
+    return bad.select("file", "line_no", "copy.loaded_at", reason.alias("reason"), "copy.line")

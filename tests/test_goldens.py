@@ -17,6 +17,7 @@ from iterspark.operators import matrix as MX
 from iterspark.operators import pagerank as PR
 from iterspark.operators import wordcount as WC
 from iterspark.operators.topk import pad_to_k, top_k, top_k_per_group
+from iterspark.plans import kmeans as kmeans_plans
 
 # -- matrix multiplication ---------------------------------------------------------
 
@@ -282,3 +283,11 @@ def test_pagerank_until_converged_stops_at_the_first_small_change(spark):
     assert history.last.t == t
     got = {r["id"]: r["rank"] for r in PR.all_ranks(graph, history.last.ranks()).collect()}
     assert got == pytest.approx(cur, abs=1e-12)
+
+
+def test_curve_shape_names_the_rounds_that_rise(spark):
+    costs = {"a": [9.0, 5.0, 4.0], "b": [9.0, 5.0, 6.0, 6.0], "c": [9.0, 9.0 - 1e-12, 3.0]}
+    rows = [(name, t, cost) for name, curve in costs.items() for t, cost in enumerate(curve, 1)]
+    shape = kmeans_plans.curve_shape(spark.createDataFrame(rows, "set_name string, iter int, cost double"))
+    found = {r["set_name"]: (r["always_falls"], r["rising_rounds"]) for r in shape.collect()}
+    assert found == {"a": (True, []), "b": (False, [3]), "c": (False, [])}

@@ -71,7 +71,7 @@ def test_matmul_job_writes_ordered_cells_per_job(spark, small_dir, scratch):
     assert status.count() == table(spark, small_dir, "matrix_jobs").count()
     reasons = {r["reason"] for r in spark.read.parquet(os.path.join(out, "rejects", "lines")).collect()}
     assert reasons <= {"unknown_tag", "field_count", "bad_number", "superseded"}
-    assert spark.read.parquet(os.path.join(out, "rejects", "out_of_range")).columns == ["job_id", "file", "line_no", "entry"]
+    assert spark.read.parquet(os.path.join(out, "rejects", "out_of_range")).columns == ["job_id", "file", "line_no", "reason", "line"]
 
 
 def test_word_count_job_writes_tab_lines(spark, small_dir, scratch):
@@ -91,3 +91,28 @@ def test_pagerank_job_top_only(spark, small_dir, scratch):
     full = J.pagerank_job(lines, os.path.join(scratch, "all"), rounds=3, top=4)
     assert [tuple(r) for r in result.top.orderBy("pos").collect()] == [tuple(r) for r in full.top.orderBy("pos").collect()]
     assert len(_text(os.path.join(out, "top_text"))) == 4
+
+
+def test_rerun_with_changed_input_starts_afresh(spark, scratch):
+    lines = lambda rows: spark.createDataFrame(
+        [("f", i, r, None) for i, r in enumerate(rows)], "file string, line_no bigint, line string, loaded_at timestamp_ntz"
+    ).withColumn("loaded_at", F.lit("2026-03-01").cast("timestamp_ntz"))
+    old, new = lines(["1\t2", "2\t1"]), lines(["1\t2", "2\t3", "3\t1", "3\t2"])
+    J.pagerank_job(old, os.path.join(scratch, "used"), rounds=4)
+    again = J.pagerank_job(new, os.path.join(scratch, "used"), rounds=3)
+    fresh = J.pagerank_job(new, os.path.join(scratch, "fresh"), rounds=3)
+    shorter = J.pagerank_job(new, os.path.join(scratch, "used"), rounds=2)
+    assert again.rounds_run == 3 and shorter.rounds_run == 0
+    want = {r["id"]: r["rank"] for r in spark.read.parquet(os.path.join(scratch, "fresh", "ranks")).collect()}
+    assert set(want) == {1, 2, 3} and fresh.rounds_run == 3
+    two = J.pagerank_job(new, os.path.join(scratch, "two"), rounds=2)
+    assert {r["id"]: r["rank"] for r in shorter.ranks.collect()} == pytest.approx({r["id"]: r["rank"] for r in two.ranks.collect()})
+
+
+def test_matmul_rerun_drops_cells_of_a_job_that_has_none_now(spark, scratch):
+    entries = lambda rows: spark.createDataFrame([("f", i, r) for i, r in enumerate(rows)], "file string, line_no bigint, line string")
+    jobs = spark.createDataFrame([(1, "f", 2)], "job_id bigint, file string, size int")
+    assert J.matmul_job(entries(["M,0,0,2", "N,0,0,3"]), jobs, scratch).where("v = 6").count() == 1
+    assert J.matmul_job(entries(["M,5,0,2", "X,0,0,3"]), jobs, scratch).count() == 0
+    rejects = spark.read.parquet(os.path.join(scratch, "rejects", "out_of_range")).collect()
+    assert [tuple(r) for r in rejects] == [(1, "f", 0, "out_of_range", "M,5,0,2")]

@@ -16,6 +16,7 @@ import pytest
 from iterspark.operators import pagerank as PR
 from iterspark.sources import edges as E
 from iterspark.streaming import counts as C
+from iterspark.streaming import jobs as streaming
 from iterspark.streaming.batches import write_batch
 from iterspark.streaming.ingest import EdgeIngest, ingest_all
 from iterspark.streaming.pagerank import refresh_ranks
@@ -146,8 +147,9 @@ def test_in_degree_stream_ignores_redeliveries_across_restarts(spark, scratch):
     _write(spark, LOAD2, EDGE_SCHEMA, os.path.join(src, "l2.parquet"))
     job = C.run_in_degree_stream(spark, src, root, max_files_per_trigger=1)
     got = {r["id"]: r["degree"] for r in C.in_degree_table(job).collect()}
-    # First copies of each (file, line_no): 1->2, 1->3, 3->2 (f2), 5->2 (f3).
-    assert got == {2: 3, 3: 1}
+    # Latest copies of each (file, line_no): 1->2, 1->4, 3->2 (f2), 5->2 (f3), as in one pass over all lines.
+    one_pass = E.edge_list(spark.createDataFrame(LOAD1 + LOAD2, EDGE_SCHEMA)).groupBy("dst").count()
+    assert got == {2: 3, 4: 1} == {r["dst"]: r["count"] for r in one_pass.collect()}
     bad = {(r["file"], r["line_no"]): r["reason"] for r in C.quarantined_lines(job).collect()}
     assert bad == {("e/f1", 4): "bad_number", ("e/f1", 5): "field_count", ("e/f3", 3): "bad_number"}
 
@@ -172,3 +174,25 @@ def test_incremental_pagerank_reaches_the_cold_fixed_point(spark, scratch):
     edges = E.edge_list(lines).select("src", "dst")
     cold = {r["id"]: r["rank"] for r in PR.pagerank(edges, rounds=40, beta=0.5).collect()}
     assert warm == pytest.approx(cold, abs=1e-6)
+
+
+def test_ingest_takes_late_loads_in_any_session_time_zone(spark, scratch):
+    rows = [("f", 0, "1\t2", dt.datetime(2026, 3, 1, 1)), ("g", 0, "3\t4", dt.datetime(2026, 3, 2, 20)), ("g", 1, "bad", dt.datetime(2026, 3, 2, 20))]
+    _write(spark, rows, EDGE_SCHEMA, os.path.join(scratch, "edge_lines.parquet"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert {(r.src, r.dst) for r in streaming.edge_ingest(spark, scratch).collect()} == {(1, 2), (3, 4)}
+        assert [(r.file, r.line_no, r.batch, r.reason) for r in streaming.edge_ingest_rejects(spark, scratch).collect()] == [("g", 1, 2, "field_count")]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_in_degree_stream_counts_the_latest_copy_of_a_folder_table(spark, scratch):
+    table = os.path.join(scratch, "edge_lines.parquet")
+    new, old = dt.datetime(2026, 3, 5), dt.datetime(2026, 3, 1)
+    _write(spark, [("f", 0, "1\t9", new)], EDGE_SCHEMA, os.path.join(table, "p1.parquet"))
+    _write(spark, [("f", 0, "1\t2", old), ("f", 1, "1\t2", old)], EDGE_SCHEMA, os.path.join(table, "p2.parquet"))
+    job = C.run_in_degree_stream(spark, table, os.path.join(scratch, "job"), max_files_per_trigger=1)
+    assert {r.id: r.degree for r in C.in_degree_table(job).collect()} == {9: 1, 2: 1}
+    assert {r.id: r.degree for r in streaming.in_degree_stream(spark, scratch).collect()} == {9: 1, 2: 1}
