@@ -4,7 +4,7 @@ One pass hashes each document's shingle set once into bins (one-permutation
 hashing); empty bins borrow from a random filled one (optimal densification).
 Bins are banded into buckets.  In a bucket all members are compared with a hub,
 a star instead of all pairs; buckets whose members are not yet one component go
-on with other hubs until no new link turns up.
+on with other hubs until no more links turn up.
 Every link is confirmed on the full shingle sets.
 """
 
@@ -25,6 +25,8 @@ from iterspark.llm.hashing import STEP, mixed, windows, word_hashes
 SHINGLE = 5
 #: Links need 100 * |intersection| >= SIMILAR * |union|.
 SIMILAR = 75
+#: The search ends after so many rounds in a row without a new link.
+DRY_ROUNDS = 3
 BINS, BAND = 128, 4  # 32 buckets each: a pair at the threshold shares none with probability 5e-6
 
 _STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
@@ -103,13 +105,14 @@ def similar_sets(members: DataFrame, docs: DataFrame) -> DataFrame:
     Each round compares every bucket's members with one hub, so pairs never
     outnumber members: first the smallest id, then, where a bucket still holds
     several components, a random member of each bucket (a document has up to 32
-    of them).  Rounds end when one finds no new link.
+    of them).  Rounds end when DRY_ROUNDS of them find no new link, or no bucket
+    holds several components.
     """
     shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = staged(members.join(staged(shared.select("bucket"), "buckets"), "bucket").withColumn("label", F.col("id")), "members")
     ids = staged(members.select(F.col("id").alias("doc_id")).distinct(), "member-ids")
     texts = staged(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id"), "member-texts")
-    links, tested, turn = None, None, 0
+    links, tested, turn, dry = None, None, 0, 0
     while True:
         chance = F.xxhash64("id", "bucket", F.lit(turn)) if turn else F.col("id")
         hub = F.min(F.struct(chance.alias("chance"), "id", "label")).alias("hub")
@@ -124,7 +127,11 @@ def similar_sets(members: DataFrame, docs: DataFrame) -> DataFrame:
         found = staged(confirmed(pairs, texts), "similar")
         links, tested = (found, pairs) if links is None else (links.union(found), tested.union(pairs))
         if turn and found.isEmpty():
-            return labels
+            turn, dry = turn + 1, dry + 1
+            if dry == DRY_ROUNDS or members.isEmpty():
+                return labels
+            continue
+        dry = 0
         labels = staged(components(links), "labels")
         named = labels.withColumnsRenamed({"node": "id", "component": "label"})
         rest = members.drop("label").join(named, "id", "left")
