@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from iterspark.llm import conversations, mixing, near_duplicates, packing, quality, sharding
+from iterspark.llm import conversations, language_model, mixing, near_duplicates, packing, quality, sharding
 
 DOCS = "doc_id long, text string, source string"
 
@@ -55,3 +57,13 @@ def test_snapshot_of_a_longer_conversation_goes(spark):
 def test_mix_of_an_empty_table_is_empty(spark):
     docs = rows(spark).where("false").withColumn("row", F.col("doc_id"))
     assert mixing.mixed(docs).count() == 0
+
+
+def test_language_model_counts_known_words_and_scores_every_text(spark):
+    docs = spark.createDataFrame([(1, "A b b", "s"), (2, "b new", "s"), (3, None, "s")], DOCS)
+    found = {r.doc_id: r for r in language_model.scored(docs, F.col("doc_id") == 1).collect()}
+    # Training tokens: a, b, b and one end; three kinds.
+    assert {i: (r.n_tokens, r.n_known, r.train_tokens) for i, r in found.items()} == {1: (4, 4, 4), 2: (3, 2, 4), 3: (1, 1, 4)}
+    base = math.log10(2.5) + math.log10(0.5) + math.log10(1.5) - 3 * math.log10(4 + 0.5 * 4)
+    assert abs(found[2].base_score - base) < 1e-9
+    assert all(math.isfinite(r.score) and r.score < 0 for r in found.values())
