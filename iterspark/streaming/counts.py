@@ -51,7 +51,9 @@ def _file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     stream = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return stream.parquet(path)
+    # Spark streams a single file only where a pattern names it; this one matches just ``path``.
+    path = path.rstrip("/")
+    return stream.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run_available(df: DataFrame, job: StreamJob, sink, output_mode: str) -> None:
