@@ -25,8 +25,8 @@ from iterspark.llm.hashing import STEP, mixed, windows, word_hashes
 SHINGLE = 5
 #: Links need 100 * |intersection| >= SIMILAR * |union|.
 SIMILAR = 75
-#: The search ends after so many rounds in a row without a new link.
-DRY_ROUNDS = 3
+#: Random members of a bucket that all others are compared with in each round after the first.
+HUBS = 3
 BINS, BAND = 128, 4  # 32 buckets each: a pair at the threshold shares none with probability 5e-6
 
 _STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
@@ -102,23 +102,23 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def similar_sets(members: DataFrame, docs: DataFrame) -> DataFrame:
     """``node, component`` over the links among ``members(bucket, id)``.
 
-    Each round compares every bucket's members with one hub, so pairs never
-    outnumber members: first the smallest id, then, where a bucket still holds
-    several components, a random member of each bucket (a document has up to 32
-    of them).  Rounds end when DRY_ROUNDS of them find no new link, or no bucket
-    holds several components.
+    Each round compares every bucket's members with a few hubs, so pairs grow
+    with members only: first with the smallest id, then, where a bucket still
+    holds several components, with HUBS random members.  Rounds end when one of
+    these finds no new link.
     """
     shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = staged(members.join(staged(shared.select("bucket"), "buckets"), "bucket").withColumn("label", F.col("id")), "members")
     ids = staged(members.select(F.col("id").alias("doc_id")).distinct(), "member-ids")
     texts = staged(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id"), "member-texts")
-    links, tested, turn, dry = None, None, 0, 0
+    links, tested, turn = None, None, 0
     while True:
-        chance = F.xxhash64("id", "bucket", F.lit(turn)) if turn else F.col("id")
-        hub = F.min(F.struct(chance.alias("chance"), "id", "label")).alias("hub")
-        hubs = staged(members.groupBy("bucket").agg(hub), "hubs")
+        chances = [F.xxhash64("id", "bucket", F.lit(turn * HUBS + k)) for k in range(HUBS)] if turn else [F.col("id")]
+        chosen = [F.min(F.struct(chance.alias("chance"), "id", "label")) for chance in chances]
+        hubs = staged(members.groupBy("bucket").agg(F.array(*chosen).alias("hubs")), "hubs")
         pairs = (
             members.join(hubs, "bucket")
+            .select("id", "label", F.explode("hubs").alias("hub"))
             .where("label <> hub.label")
             .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
             .distinct()
@@ -127,11 +127,7 @@ def similar_sets(members: DataFrame, docs: DataFrame) -> DataFrame:
         found = staged(confirmed(pairs, texts), "similar")
         links, tested = (found, pairs) if links is None else (links.union(found), tested.union(pairs))
         if turn and found.isEmpty():
-            turn, dry = turn + 1, dry + 1
-            if dry == DRY_ROUNDS or members.isEmpty():
-                return labels
-            continue
-        dry = 0
+            return labels
         labels = staged(components(links), "labels")
         named = labels.withColumnsRenamed({"node": "id", "component": "label"})
         rest = members.drop("label").join(named, "id", "left")
