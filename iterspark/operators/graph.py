@@ -14,6 +14,33 @@ from pyspark.sql import functions as F
 from iterspark.operators.topk import top_k
 
 
+#: A node with more than this share of all rows is a hub; there are at most 1 / HUB_SHARE of them.
+HUB_SHARE = 0.001
+
+
+def hub_salts(sizes: DataFrame, size: str) -> DataFrame:
+    """``id, n_salts``: hubs of ``sizes(id, <size>)`` and into how many parts their rows are dealt."""
+    one = F.lit(0).alias("_one")
+    total = sizes.agg((F.sum(size) * HUB_SHARE).alias("_limit")).select("_limit", one)
+    return sizes.select("id", size, one).join(F.broadcast(total), "_one").where(F.col(size) > F.col("_limit")).select(
+        "id", F.ceil(F.col(size) / F.col("_limit")).cast("int").alias("n_salts")
+    )
+
+
+def join_per_node(rows: DataFrame, facts: DataFrame, salts: DataFrame, spread_by: str) -> DataFrame:
+    """``rows(id, ...)`` joined to ``facts`` (one row per id) with no hub's rows in one task.
+
+    Rows of a hub are dealt over ``salt`` values by the hash of ``spread_by``
+    and its facts are repeated once per value.  ``salts`` is bounded (see
+    ``hub_salts``), so it may be broadcast.  The result is partitioned by
+    ``id, salt``.
+    """
+    n_salts = F.coalesce("n_salts", F.lit(1))
+    dealt = rows.join(F.broadcast(salts), "id", "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), n_salts).cast("int"))
+    repeated = facts.join(F.broadcast(salts), "id", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.drop("n_salts").join(repeated.drop("n_salts"), ["id", "salt"])
+
+
 def node_set(edges: DataFrame) -> DataFrame:
     """Every id seen as src or dst: ``id``."""
     ids = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
@@ -69,7 +96,8 @@ def _adjacency_chunks(edges: DataFrame, node: str, other: str, out: str, max_len
     """
     deg = edges.groupBy(F.col(node).alias("id")).agg(F.count(F.lit(1)).alias("degree"))
     n_chunks = F.ceil(F.col("degree") / F.lit(max_len)).cast("int")
-    salted = edges.select(F.col(node).alias("id"), F.col(other).alias("nb")).join(deg, "id").select(
+    ends = edges.select(F.col(node).alias("id"), F.col(other).alias("nb"))
+    salted = join_per_node(ends, deg, hub_salts(deg, "degree"), "nb").select(
         "id", "degree", "nb", F.pmod(F.xxhash64("nb"), n_chunks).alias("chunk")
     )
     return salted.groupBy("id", "chunk").agg(
@@ -112,8 +140,9 @@ def reverse_adjacency(in_adj: DataFrame) -> DataFrame:
 
 def adjacency_explode(edges: DataFrame) -> DataFrame:
     """Out-edge messages ``dst, src, out_degree``: each edge with its source's degree."""
-    deg = out_degree(edges).withColumnRenamed("id", "src").withColumnRenamed("degree", "out_degree")
-    return edges.select("src", "dst").join(deg, "src").select("dst", "src", "out_degree")
+    deg = out_degree(edges)
+    messages = join_per_node(edges.select(F.col("src").alias("id"), "dst"), deg, hub_salts(deg, "degree"), "dst")
+    return messages.select("dst", F.col("id").alias("src"), F.col("degree").alias("out_degree"))
 
 
 def edge_weights(edges: DataFrame) -> DataFrame:
@@ -122,9 +151,10 @@ def edge_weights(edges: DataFrame) -> DataFrame:
     Pairs are first combined (map-side partial counts), then joined with the
     out-degree derived from the pair table itself, so the edge bag is read once.
     """
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    deg = pairs.groupBy("src").agg(F.sum("n").alias("d"))
-    return pairs.join(deg, "src").select("src", "dst", "n", (F.col("n") / F.col("d")).alias("w"))
+    pairs = edges.groupBy(F.col("src").alias("id"), "dst").agg(F.count(F.lit(1)).alias("n"))
+    deg = pairs.groupBy("id").agg(F.sum("n").alias("d"))
+    weighted = join_per_node(pairs, deg, hub_salts(deg, "d"), "dst")
+    return weighted.select(F.col("id").alias("src"), "dst", "n", (F.col("n") / F.col("d")).alias("w"))
 
 
 def parallel_edges(edges: DataFrame) -> DataFrame:

@@ -291,3 +291,18 @@ def test_curve_shape_names_the_rounds_that_rise(spark):
     shape = kmeans_plans.curve_shape(spark.createDataFrame(rows, "set_name string, iter int, cost double"))
     found = {r["set_name"]: (r["always_falls"], r["rising_rounds"]) for r in shape.collect()}
     assert found == {"a": (True, []), "b": (False, [3]), "c": (False, [])}
+
+
+def test_hub_rows_are_dealt_over_partitions_before_the_degree_join(spark):
+    # Node 0 sends all edges but one; 400 destinations, some of them twice.
+    edges = [(0, i) for i in range(400)] + [(0, i) for i in range(50)] + [(1, 0)]
+    df = _edges(spark, edges)
+    messages = sorted((r["src"], r["dst"], r["out_degree"]) for r in G.adjacency_explode(df).collect())
+    assert messages == sorted((s, d, 450 if s == 0 else 1) for s, d in edges)
+    weights = {(r["src"], r["dst"]): r["w"] for r in G.edge_weights(df).collect()}
+    assert len(weights) == 401 and weights[0, 0] == 2 / 450 and weights[0, 399] == 1 / 450 and weights[1, 0] == 1.0
+    degrees = G.out_degree(df)
+    salts = G.hub_salts(degrees, "degree")
+    joined = G.join_per_node(df.selectExpr("src as id", "dst"), degrees, salts, "dst")
+    sizes = [r["count"] for r in joined.where("id = 0").groupBy("salt").count().collect()]
+    assert len(sizes) > 100 and max(sizes) < 20

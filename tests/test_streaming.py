@@ -167,7 +167,7 @@ def test_incremental_pagerank_reaches_the_cold_fixed_point(spark, scratch):
     rows += [("g/b", i, f"{s}\t{d}", T1) for i, (s, d) in enumerate([(5, 1), (1, 3), (6, 2), (3, 3)])]
     lines = spark.createDataFrame(rows, EDGE_SCHEMA)
     # Damping 0.5 halves the error every round, so both runs converge quickly.
-    ranks, log = refresh_ranks(lines, os.path.join(scratch, "pr"), [T0, T1], epsilon=1e-7, beta=0.5)
+    ranks, log = refresh_ranks(lines, os.path.join(scratch, "pr"), [T0, T1], tolerance=1e-7, beta=0.5)
     assert [r.batch for r in log] == [1, 2]
     assert all(r.delta < 1e-7 for r in log)
     warm = {r["id"]: r["rank"] for r in ranks.collect()}
