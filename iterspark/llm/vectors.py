@@ -59,7 +59,10 @@ class SmallWorld:
                     slot = int(near[other].argmin()) if s > -2 and other >= 0 else -1
                     if slot >= 0 and s > near[other, slot] and node not in links[other]:
                         links[other, slot], near[other, slot] = node, s
-            links[new, NEIGHBOURS:] = random.choice(members[: done + len(new)], (len(new), FAR))
+            # No node may stand twice in a row of links: a search would count it twice.
+            for slot in range(NEIGHBOURS, NEIGHBOURS + FAR):
+                far = random.choice(members[: done + len(new)], len(new))
+                links[new, slot] = np.where((links[new, :slot] == far[:, None]).any(axis=1), -1, far)
             done += len(new)
         self.layers.append(links)
 

@@ -7,7 +7,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from iterspark.llm import conversations, language_model, mixing, near_duplicates, packing, quality, sharding
+from iterspark.llm import conversations, language_model, mixing, near_duplicates, packing, passages, quality, sharding, vectors
 
 DOCS = "doc_id long, text string, source string"
 
@@ -67,3 +67,37 @@ def test_language_model_counts_known_words_and_scores_every_text(spark):
     base = math.log10(2.5) + math.log10(0.5) + math.log10(1.5) - 3 * math.log10(4 + 0.5 * 4)
     assert abs(found[2].base_score - base) < 1e-9
     assert all(math.isfinite(r.score) and r.score < 0 for r in found.values())
+
+
+def test_repeated_passage_is_found_once_and_cut_from_the_later_document(spark):
+    shared = " ".join(f"s{i}" for i in range(70))
+    own = [" ".join(f"{c}{i}" for i in range(40)) for c in "abc"]
+    docs = spark.createDataFrame(
+        [(1, f"{own[0]} {shared}", "s"), (2, f"{own[1]} {shared} {own[2]}", "s"), (3, own[2], "s"), (4, None, "s"), (5, "", "s")], DOCS
+    )
+    found = [tuple(r) for r in passages.repeated_passages(docs).collect()]
+    assert found == [(2, 40, 110, 1, 40, 110, 70)]
+    texts = {r.doc_id: r.text for r in passages.cut_repeats(docs).collect()}
+    assert texts == {1: f"{own[0]} {shared}", 2: f"{own[1]} {own[2]}", 3: own[2], 4: None, 5: ""}
+
+
+def test_passages_inside_a_better_one_are_left_out(spark):
+    line = " ".join(f"r{i}" for i in range(60))
+    text = " ".join([line] * 4)  # every line also equals the other text's other lines
+    docs = spark.createDataFrame([(1, text, "s"), (2, text, "s")], DOCS)
+    assert [(r.doc_id, r.start, r.stop, r.other_id) for r in passages.repeated_passages(docs).collect()] == [(2, 0, 240, 1)]
+
+
+def test_vector_links_equal_brute_force(spark):
+    random = np.random.default_rng(5)
+    centres = random.normal(size=(12, 16))
+    values = np.vstack([centres[i % 12] + random.normal(size=16) * 0.12 for i in range(240)])
+    labels = [i % 2 for i in range(240)]
+    rows = [(i, values[i].tolist(), labels[i]) for i in range(240)]
+    rows += [(240, None, 0), (241, [0.0] * 16, 0), (242, [float("nan")] * 16, 1), (243, values[0].tolist(), None)]
+    found = {r.vec_id: r for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    unit = values / np.linalg.norm(values, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.98) & np.equal.outer(labels, labels)
+    np.fill_diagonal(linked, False)
+    assert linked.any() and [found[i].n_links for i in range(240)] == linked.sum(axis=1).tolist()
+    assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(240, 244))
