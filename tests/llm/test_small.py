@@ -88,6 +88,13 @@ def test_passages_inside_a_better_one_are_left_out(spark):
     assert [(r.doc_id, r.start, r.stop, r.other_id) for r in passages.repeated_passages(docs).collect()] == [(2, 0, 240, 1)]
 
 
+def test_passage_of_frequent_lines_is_found_in_the_document_that_holds_all_of_it(spark):
+    lines = [" ".join(f"{c}{i}" for i in range(30)) for c in "pq"]
+    both = " ".join(lines)
+    docs = spark.createDataFrame([(1, lines[0], "s"), (2, lines[1], "s"), (3, f"x {both}", "s"), (4, f"{both} y", "s")], DOCS)
+    assert [tuple(r) for r in passages.repeated_passages(docs).collect()] == [(4, 0, 60, 3, 1, 61, 60)]
+
+
 def test_vector_links_equal_brute_force(spark):
     random = np.random.default_rng(5)
     centres = random.normal(size=(12, 16))
