@@ -3,8 +3,8 @@
 One pass hashes each document's shingle set once into bins (one-permutation
 hashing); empty bins borrow from a random filled one (optimal densification).
 Bins are banded into buckets.  In a bucket all members are compared with a hub,
-a star instead of all pairs; buckets whose members are not yet one component go
-on with other hubs until no more links turn up.
+a star instead of all pairs; a bucket whose members are not yet one component
+goes on with more hubs until they are, or until each has been compared with all.
 Every link is confirmed on the full shingle sets.
 """
 
@@ -25,8 +25,8 @@ from iterspark.llm.hashing import STEP, mixed, windows, word_hashes
 SHINGLE = 5
 #: Links need 100 * |intersection| >= SIMILAR * |union|.
 SIMILAR = 75
-#: Random members of a bucket that all others are compared with in each round after the first.
-HUBS = 3
+#: Random members of a bucket that all others are compared with in the second round, and their growth from then on.
+HUBS, MORE = 3, 4
 BINS, BAND = 128, 4  # 32 buckets each: a pair at the threshold shares none with probability 5e-6
 
 _STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
@@ -102,39 +102,43 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def similar_sets(members: DataFrame, docs: DataFrame) -> DataFrame:
     """``node, component`` over the links among ``members(bucket, id)``.
 
-    Each round compares every bucket's members with a few hubs, so pairs grow
-    with members only: first with the smallest id, then, where a bucket still
-    holds several components, with HUBS random members.  Rounds end when one of
-    these finds no new link.
+    Each round compares every bucket's members with hubs: first with the smallest
+    id, then with random members too.  A hub has met all others of its bucket and
+    leaves it.  A bucket is done when those left are of one component, so no
+    link in it is missed.  Most are done after a few hubs; where members stay
+    apart, hubs grow by MORE per round, so rounds are few.
     """
     shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = staged(members.join(staged(shared.select("bucket"), "buckets"), "bucket").withColumn("label", F.col("id")), "members")
     ids = staged(members.select(F.col("id").alias("doc_id")).distinct(), "member-ids")
     texts = staged(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id"), "member-texts")
-    links, tested, turn = None, None, 0
+    links, tested, wanted = None, None, 0
     while True:
-        chances = [F.xxhash64("id", "bucket", F.lit(turn * HUBS + k)) for k in range(HUBS)] if turn else [F.col("id")]
-        chosen = [F.min(F.struct(chance.alias("chance"), "id", "label")) for chance in chances]
-        hubs = staged(members.groupBy("bucket").agg(F.array(*chosen).alias("hubs")), "hubs")
+        sizes = staged(members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("low")), "bucket-sizes")
+        chance = F.pmod(F.xxhash64("id", "bucket"), F.lit(1 << 30)) / (1 << 30)
+        is_hub = (F.col("id") == F.col("low")) | (chance * F.col("size") < wanted)
+        members = staged(members.join(sizes, "bucket").select("bucket", "id", "label", is_hub.alias("is_hub")), "members")
+        hubs = staged(members.where("is_hub").select("bucket", F.struct("id", "label").alias("hub")), "hubs")
         pairs = (
             members.join(hubs, "bucket")
-            .select("id", "label", F.explode("hubs").alias("hub"))
             .where("label <> hub.label")
             .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
             .distinct()
         )
         pairs = staged(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         found = staged(confirmed(pairs, texts), "similar")
-        links, tested = (found, pairs) if links is None else (links.union(found), tested.union(pairs))
-        if turn and found.isEmpty():
-            return labels
-        labels = staged(components(links), "labels")
+        tested = pairs if tested is None else tested.union(pairs)
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            labels = staged(components(links), "labels")
         named = labels.withColumnsRenamed({"node": "id", "component": "label"})
-        rest = members.drop("label").join(named, "id", "left")
+        rest = members.where("not is_hub").select("bucket", "id").join(named, "id", "left")
         rest = staged(rest.select("bucket", "id", F.coalesce("label", "id").alias("label")), "members")
         several = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         members = staged(rest.join(staged(several.select("bucket"), "buckets"), "bucket"), "members")
-        turn += 1
+        if members.isEmpty():
+            return labels
+        wanted = wanted * MORE or HUBS
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

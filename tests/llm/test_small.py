@@ -24,6 +24,14 @@ def test_near_duplicates_join_copies_and_leave_empty_texts(spark):
     assert found == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5}
 
 
+def test_near_duplicates_in_a_bucket_of_unlike_documents_are_linked(spark):
+    texts = [" ".join(f"{i}w{k}" for k in range(30)) for i in range(60)]
+    texts[42] = texts[41] + " more"
+    docs = spark.createDataFrame([(i, text, "s") for i, text in enumerate(texts)], DOCS)
+    members = docs.select(F.lit(0).cast("long").alias("bucket"), F.col("doc_id").alias("id"))
+    assert {tuple(r) for r in near_duplicates.similar_sets(members, docs).collect()} == {(41, 41), (42, 41)}
+
+
 def test_repeated_words_count_covered_places(spark):
     docs = spark.createDataFrame([(1, "a b c d e f a b c d e", "s"), (2, None, "s")], DOCS)
     found = {r.doc_id: (r.n_words, r.n_repeat_words) for r in quality.ledger(docs).collect()}
