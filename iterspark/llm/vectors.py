@@ -2,8 +2,8 @@
 
 Vectors of one label are split into shards of bounded size; each shard gets a
 hierarchical navigable small-world graph, and every vector of the label queries
-every shard.  Beams widen until a brute-force audit finds the wanted recall and
-no beam is full of links.  Links are verified in double precision and joined to
+every shard.  Beams widen until a brute-force audit finds the wanted recall, of
+links, of nearest nodes and of the shard's own vectors, and no beam is full of links.  Links are verified in double precision and joined to
 components.
 """
 
@@ -102,16 +102,28 @@ class SmallWorld:
         order = np.argsort(-score, axis=1)
         return np.take_along_axis(node, order, 1), np.take_along_axis(score, order, 1)
 
+    def _recalls(self, queries: np.ndarray, beam: int, limit: float) -> bool:
+        """Whether a beam finds enough links and nearest nodes of some queries, and enough of some own vectors.
+
+        Most queries have no link into a shard, but each has a nearest node.
+        """
+        random = np.random.default_rng(3)
+        audit = queries[random.choice(len(queries), min(AUDITED, len(queries)), replace=False)].astype(np.float32)
+        truth = audit @ self.vectors.T
+        score = self._beam(self.layers[-1], audit, self._entries(audit), beam)[1]
+        if (score >= limit).sum() < RECALL * (truth >= limit).sum() or (score[:, 0] >= truth.max(axis=1) - 1e-5).mean() < RECALL:
+            return False
+        nodes = random.choice(len(self.vectors), min(AUDITED, len(self.vectors)), replace=False)
+        own = self.vectors[nodes]
+        found = self._beam(self.layers[-1], own, self._entries(own), beam)[0]
+        return (found == nodes[:, None]).any(axis=1).mean() >= RECALL
+
     def linked(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (query, node) with a cosine of COSINE or more, verified in double precision."""
         limit, beam, n = COSINE - 1e-4, BEAM, len(self.vectors)
         if not len(queries):
             return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        audit = queries[np.random.default_rng(3).choice(len(queries), min(AUDITED, len(queries)), replace=False)].astype(np.float32)
-        truth = (audit @ self.vectors.T >= limit).sum()
-        while beam < n and self.layers:
-            if (self._beam(self.layers[-1], audit, self._entries(audit), beam)[1] >= limit).sum() >= RECALL * truth:
-                break
+        while beam < n and self.layers and not self._recalls(queries, beam, limit):
             beam *= 2
         pairs: list[tuple[np.ndarray, np.ndarray]] = []
         for start in range(0, len(queries), TOGETHER):

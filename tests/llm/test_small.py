@@ -116,3 +116,15 @@ def test_vector_links_equal_brute_force(spark):
     np.fill_diagonal(linked, False)
     assert linked.any() and [found[i].n_links for i in range(240)] == linked.sum(axis=1).tolist()
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(240, 244))
+
+
+def test_vectors_that_no_graph_node_lists_are_found_by_the_few_queries_near_them():
+    random = np.random.default_rng(8)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    own, others = unit(random.normal(size=(2000, 32))), unit(random.normal(size=(3000, 32)))
+    graph = vectors.SmallWorld(own.astype(np.float32))
+    unlisted = np.setdiff1d(np.arange(0, 2000, 3), graph.top)
+    for links in graph.layers:
+        links[np.isin(links, unlisted)] = -1
+    query, node = graph.linked(np.vstack([others, own[unlisted[:5]]]))
+    assert sorted(zip(query.tolist(), node.tolist(), strict=True)) == [(3000 + i, unlisted[i]) for i in range(5)]
