@@ -60,7 +60,7 @@ class RoundStats:
 
     @property
     def total_cost(self) -> float:
-        return sum(self.cost[c] for c in sorted(self.cost))
+        return sum((self.cost[c] for c in sorted(self.cost)), 0.0)
 
 
 @dataclass

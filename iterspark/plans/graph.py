@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from iterspark.operators import graph as G
 from iterspark.operators import pagerank as PR
 from iterspark.plans.jobs import pagerank_job
-from iterspark.session import scratch_path
+from iterspark.session import scratch_path, stored
 from iterspark.sources import edges as E
 from iterspark.sources.tables import table
 
@@ -185,6 +185,19 @@ PAGERANK_LEAK_CURVE_SQL = _pagerank_sql(
 )
 
 
+# Ranks over the rows that were loaded a week or more before the last load, and over all rows.
+PAGERANK_WEEK_CHANGE_SQL = """
+SELECT id, b.rank AS rank_before, a.rank AS rank_after
+FROM ({before}) b FULL JOIN ({after}) a USING (id)
+""".format(
+    before=PAGERANK_ALL_SQL.replace(
+        "FROM edge_lines",
+        "FROM (SELECT * FROM edge_lines WHERE loaded_at <= (SELECT max(loaded_at) FROM edge_lines) - INTERVAL 168 HOUR)",
+    ),
+    after=PAGERANK_ALL_SQL,
+)
+
+
 def _edges(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.edge_list(table(spark, base_dir, "edge_lines"))
 
@@ -357,3 +370,19 @@ def pagerank_until_converged(spark: SparkSession, base_dir: str) -> DataFrame:
     g = _graph(spark, base_dir)
     h = PR.run_rounds(g, rounds=100, epsilon=1e-6)
     return PR.all_ranks(g, h.last.ranks()).withColumn("rounds", F.lit(h.last.t).cast("int"))
+
+
+def pagerank_week_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every node's rank a week before the last load and now; null where it was no node.
+
+    The link lines are parsed once; both graphs are cut from the same edge versions.
+    """
+    lines = table(spark, base_dir, "edge_lines")
+    versions = stored(E.edge_versions(lines), "edge-versions")
+    last = lines.agg(F.max("loaded_at").alias("last")).first()["last"]
+    now = F.lit(last).cast("timestamp_ntz")
+    before, after = (
+        PR.pagerank(E.edges_at(versions, moment)).withColumnRenamed("rank", name)
+        for name, moment in (("rank_before", now - F.expr("INTERVAL 168 HOURS")), ("rank_after", now))
+    )
+    return before.join(after, "id", "full")

@@ -70,3 +70,29 @@ def truncate(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet below the checkpoint folder, and read from there."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_for_joins(df: DataFrame, name: str, keys: list[str], partitions: int) -> DataFrame:
+    """``df`` written once in ``partitions`` buckets by ``keys``, each sorted by them.
+
+    Joins and aggregates on the keys read it as it lies: without a shuffle, and merge
+    joins without a sort.  Only a catalog can describe buckets, so the table is entered
+    there for the moment in which it is opened; the files stay in the checkpoint folder.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    entry = path.rsplit("/", 1)[-1].replace("-", "_")
+    # Each bucket has one file here, so its rows are in order; Spark relies on that only if told to.
+    spark.conf.set("spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
+    dealt = df.repartition(partitions, *keys).write.bucketBy(partitions, *keys).sortBy(*keys)
+    dealt.format("parquet").option("path", path).saveAsTable(entry)
+    opened = spark.table(entry).select("*")
+    spark.sql(f"DROP TABLE {entry}")
+    return opened

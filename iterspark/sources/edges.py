@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from iterspark.functions.parsing import UNSIGNED_DIGITS, is_unsigned_long, split_keep_empty, strip_one_cr
 
@@ -111,6 +112,25 @@ def latest_copies(lines: DataFrame) -> DataFrame:
     )
 
 
+def edge_versions(lines: DataFrame) -> DataFrame:
+    """Every valid edge with the time in which it counted: ``src, dst, since, until``.
+
+    A line counts from when it was loaded until the same line of its file is loaded
+    again (``until`` is null where that never happened), so one parse gives the edge
+    list of any moment; see ``edges_at``.
+    """
+    following = F.lead("loaded_at").over(Window.partitionBy("file", "line_no").orderBy("loaded_at"))
+    loads = classify(lines).withColumn("until", following)
+    # Of copies loaded at the same time the last one counts, the others end when they begin.
+    counted = (F.col("kind") == F.lit(EDGE)) & (F.col("until").isNull() | (F.col("until") > F.col("loaded_at")))
+    return loads.where(counted).select("src", "dst", F.col("loaded_at").alias("since"), "until")
+
+
+def edges_at(versions: DataFrame, moment: Column) -> DataFrame:
+    """``src, dst`` of the edge list as it stood at ``moment``, loads at that time included."""
+    return versions.where((F.col("since") <= moment) & (F.col("until").isNull() | (F.col("until") > moment))).select("src", "dst")
+
+
 def edge_list(lines: DataFrame) -> DataFrame:
     """Clean edges, one per valid line: ``file, line_no, src, dst``.
 

@@ -123,7 +123,7 @@ def test_pagerank_heavy_source_is_salted_without_changing_ranks(spark):
     edges = [(0, d) for d in range(1, 201)] + [(d, 0) for d in range(1, 201, 7)] + [(5, 6), (6, 5)]
     df = _edges(spark, edges)
     graph = PR.prepare_graph(df, partitions=4, heavy_share=0.01)
-    assert graph.salts.count() >= 1
+    assert 0 in graph.heavy
     history = PR.run_rounds(graph, rounds=5)
     got = {r["id"]: r["rank"] for r in PR.all_ranks(graph, history.last.ranks()).collect()}
     brute, _ = _brute_pagerank(edges, 5)
