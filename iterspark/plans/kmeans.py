@@ -12,7 +12,7 @@ from pyspark.sql import Window
 
 from iterspark.functions.vectors import array_distance
 from iterspark.operators import kmeans as KM
-from iterspark.plans.jobs import dense_vectors_job, kmeans_job
+from iterspark.plans.jobs import dense_vectors_job, final_centroid_lines, kmeans_job
 from iterspark.session import scratch_path
 from iterspark.sources import points as P
 from iterspark.sources.tables import table
@@ -94,6 +94,24 @@ _CURVE = " UNION ALL ".join(
 
 KMEANS_L1_SQL = _kmeans_sql("l1", 20, _CURVE)
 
+# One run of 40 rounds; a run that goes on from written centroids must give its second half.
+KMEANS_CONTINUE_L1_SQL = _kmeans_sql(
+    "l1",
+    40,
+    " UNION ALL ".join(f"SELECT set_name, iter, sum(cost) AS cost FROM k{t} GROUP BY set_name, iter" for t in range(21, 41)),
+)
+
+# A set of its own for the first 1, 2, ... 10 centroids of each set.
+KMEANS_CHOOSE_K_SQL = _kmeans_sql(
+    "l1",
+    20,
+    "SELECT split_part(set_name, '/', 1) AS set_name, CAST(split_part(set_name, '/', 2) AS INTEGER) AS k, sum(cost) AS cost "
+    "FROM k{last} GROUP BY ALL",
+).replace(
+    "FROM centroid_lines",
+    "FROM (SELECT set_name || '/' || k AS set_name, line_no, line FROM centroid_lines, range(1, 11) AS r(k) WHERE line_no < k)",
+)
+
 KMEANS_L2_SQL = _kmeans_sql("l2", 20, _CURVE)
 
 KMEANS_COST_REDUCTION_SQL = _kmeans_sql(
@@ -257,6 +275,28 @@ def kmeans_l2(spark: SparkSession, base_dir: str) -> DataFrame:
     return _job(spark, base_dir, "l2")
 
 
+def kmeans_continue_l1(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rounds 21 to 40 of the Manhattan k-means, run from the centroid lines that the first 20 rounds wrote."""
+    points = table(spark, base_dir, "point_lines")
+    first = scratch_path(spark, "kmeans-first")
+    done = kmeans_job(points, table(spark, base_dir, "centroid_lines", spread=False), first, "l1")
+    lines = final_centroid_lines(spark, first, done.set_names)
+    more = kmeans_job(points, lines, scratch_path(spark, "kmeans-more"), "l1", after=KM.ROUNDS)
+    return more.curve.select("set_name", "iter", "cost")
+
+
+def kmeans_choose_k(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cost of round 20 of the Manhattan k-means from the first 1, 2, ... centroids of each set.
+
+    All runs share each pass over the points.
+    """
+    centres = _centres(spark, base_dir)
+    runs = {f"{name}/{k}": cs[:k] for name, cs in centres.items() for k in range(1, len(cs) + 1)}
+    last = KM.kmeans(_wide(spark, base_dir), runs, P.DIM, "l1").rounds[-len(runs) :]
+    rows = [(*st.set_name.rsplit("/", 1), st.total_cost) for st in last]
+    return spark.createDataFrame([(name, int(k), cost) for name, k, cost in rows], "set_name string, k int, cost double")
+
+
 def kmeans_cluster_history_l1(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per Manhattan round: size and cost of every non-empty cluster."""
     return KM.history_frame(spark, _run(spark, base_dir, "l1"))

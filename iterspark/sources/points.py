@@ -9,6 +9,9 @@ field that is not a finite decimal number for ``bad_number``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +78,11 @@ def centroid_vectors(centroid_lines: DataFrame, dim: int = DIM) -> DataFrame:
     return centroid_lines.select("set_name", F.col("line_no").cast("int").alias("cid"), checked.alias("c"))
 
 
+def centroid_line(centroid: Sequence[float]) -> str:
+    """A centroid as a line: decimal numbers, each followed by a blank, that read back to the same values."""
+    return "".join(np.format_float_positional(x, trim="0") + " " for x in centroid)
+
+
 def initial_centroids(centroid_lines: DataFrame, dim: int = DIM) -> DataFrame:
     """One row per set, cluster and dimension: ``set_name, cid, j, x``."""
     return centroid_vectors(centroid_lines, dim).select(

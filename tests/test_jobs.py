@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from iterspark.plans import jobs as J
+from iterspark.sources import points as P
 from iterspark.sources.tables import table
 
 
@@ -116,3 +117,10 @@ def test_matmul_rerun_drops_cells_of_a_job_that_has_none_now(spark, scratch):
     assert J.matmul_job(entries(["M,5,0,2", "X,0,0,3"]), jobs, scratch).count() == 0
     rejects = spark.read.parquet(os.path.join(scratch, "rejects", "out_of_range")).collect()
     assert [tuple(r) for r in rejects] == [(1, "f", 0, "out_of_range", "M,5,0,2")]
+
+
+def test_centroid_lines_read_back_to_the_same_numbers(spark, scratch):
+    numbers = [0.1 + 0.2, 1e-300, -1.5e22, 0.0, 3.0, 2 / 3, 5e-324]
+    lines = spark.createDataFrame([("s", 0, P.centroid_line(numbers))], "set_name string, line_no long, line string")
+    assert P.centroid_vectors(lines, len(numbers)).first()["c"] == numbers
+    assert lines.first()["line"].endswith(" ") and "e" not in lines.first()["line"]

@@ -68,6 +68,8 @@ CASES = [
     (kmeans, "kmeans_centroids_l2"),
     (kmeans, "kmeans_final_assignment_l1"),
     (kmeans, "kmeans_cost_reduction"),
+    (kmeans, "kmeans_continue_l1"),
+    (kmeans, "kmeans_choose_k"),
     (matrix, "matmul_rejects"),
     (text, "word_count"),
     (text, "word_count_per_file"),
