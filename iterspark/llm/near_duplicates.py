@@ -2,9 +2,12 @@
 
 One pass hashes each document's shingle set once into bins (one-permutation
 hashing); empty bins borrow from a random filled one (optimal densification).
-Bins are banded into buckets.  In a bucket all members are compared with a hub,
-a star instead of all pairs; a bucket whose members are not yet one component
-goes on with more hubs until they are, or until each has been compared with all.
+Bins are banded into buckets.  In a bucket all members are compared with two hubs,
+stars instead of all pairs.  One hub is the member that shares most buckets with
+others: in a family of copies that is the text they were made from, which links to
+all of them even where they no longer resemble each other.  Buckets whose members
+stay apart are split by further bins, and each part gets hubs of its own, until every
+part is one component.  Each round thus compares no more pairs than twice its members.
 Every link is confirmed on the full shingle sets.
 """
 
@@ -25,8 +28,8 @@ from iterspark.llm.hashing import STEP, mixed, windows, word_hashes
 SHINGLE = 5
 #: Links need 100 * |intersection| >= SIMILAR * |union|.
 SIMILAR = 75
-#: Random members of a bucket that all others are compared with in the second round, and their growth from then on.
-HUBS, MORE = 3, 4
+#: Bins that split a bucket whose members stay apart; twice as many in each later round.
+SPLIT = 2
 BINS, BAND = 128, 4  # 32 buckets each: a pair at the threshold shares none with probability 5e-6
 
 _STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
@@ -39,15 +42,20 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(windows(word_hashes(text), SHINGLE))
 
 
-def buckets(found: np.ndarray) -> np.ndarray:
-    """The buckets of a non-empty sorted shingle set."""
+def bins(found: np.ndarray) -> np.ndarray:
+    """The least hash in each bin of a non-empty sorted shingle set."""
     ends = np.append(np.searchsorted(found, _STARTS), len(found))
     filled = ends[1:] > ends[:-1]
     source = np.arange(BINS)
     empty = np.flatnonzero(~filled)
     order = _ORDER[empty]
     source[empty] = order[np.arange(len(empty)), filled[order].argmax(axis=1)]
-    least = found[ends[source]].reshape(-1, BAND)
+    return found[ends[source]]
+
+
+def buckets(least: np.ndarray) -> np.ndarray:
+    """One bucket per band of bins."""
+    least = least.reshape(-1, BAND)
     total = np.arange(len(least), dtype=np.uint64)
     for k in range(BAND):
         total = total * STEP + least[:, k]
@@ -55,23 +63,28 @@ def buckets(found: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_id, buckets`` per row; equal ``set_id`` means equal shingle sets."""
+    """``doc_id, n_shingles, set_id, buckets, bins`` per row; equal ``set_id`` means equal shingle sets."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, all_buckets = [], [], []
+            sizes, ids, all_buckets, all_bins = [], [], [], []
             for text in batch.column("text"):
                 found = shingles(text.as_py())
                 sizes.append(len(found))
                 ids.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-                all_buckets.append(buckets(found) if len(found) else None)
+                least = bins(found) if len(found) else None
+                all_buckets.append(None if least is None else buckets(least))
+                all_bins.append(None if least is None else mixed(least).astype(np.uint32).view(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(all_buckets, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "buckets"],
+                [
+                    batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
+                    pa.array(all_buckets, pa.list_(pa.int64())), pa.array(all_bins, pa.list_(pa.int32())),
+                ],
+                ["doc_id", "n_shingles", "set_id", "buckets", "bins"],
             )
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(sign, "doc_id long, n_shingles long, set_id binary, buckets array<long>")
+    return rows.mapInArrow(sign, "doc_id long, n_shingles long, set_id binary, buckets array<long>, bins array<int>")
 
 
 def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -99,28 +112,40 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return with_texts(pairs, texts).select("a", "b", "text_a", "text_b").mapInArrow(test, "a long, b long")
 
 
-def similar_sets(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """``node, component`` over the links among ``members(bucket, id)``.
+def hubs(members: DataFrame) -> DataFrame:
+    """``bucket, hub`` with two hubs per bucket of ``members(bucket, id, label)``.
+
+    A hub is ``(id, label)``: the smallest id, and the member whose buckets hold most
+    others.  A bucket in which both are the same has one.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    shared = members.join(sizes, "bucket").groupBy("id").agg(F.sum("size").alias("shared"))
+    rated = members.join(shared, "id").groupBy("bucket").agg(
+        F.min(F.struct("id", "label")).alias("first"), F.max_by(F.struct("id", "label"), F.struct("shared", "id")).alias("central")
+    )
+    return rated.select("bucket", F.explode(F.array_distinct(F.array("first", "central"))).alias("hub"))
+
+
+def apart(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold more than one ``label``."""
+    several = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return members.join(several.select("bucket"), "bucket", "left_semi")
+
 
-    Each round compares every bucket's members with hubs: first with the smallest
-    id, then with random members too.  A hub has met all others of its bucket and
-    leaves it.  A bucket is done when those left are of one component, so no
-    link in it is missed.  Most are done after a few hubs; where members stay
-    apart, hubs grow by MORE per round, so rounds are few.
+def similar_sets(members: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node, component`` over the links among ``members(bucket, id)``; ``signed(doc_id, bins)`` has their bins.
+
+    Each round compares every bucket's members with its hubs, then drops hubs and
+    buckets that are of one component, and splits the others.
     """
-    shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = staged(members.join(staged(shared.select("bucket"), "buckets"), "bucket").withColumn("label", F.col("id")), "members")
+    members = staged(apart(members.withColumn("label", F.col("id"))), "members")
     ids = staged(members.select(F.col("id").alias("doc_id")).distinct(), "member-ids")
     texts = staged(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id"), "member-texts")
-    links, tested, wanted = None, None, 0
+    links, tested, split_by, used = None, None, SPLIT, 0
     while True:
-        sizes = staged(members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("low")), "bucket-sizes")
-        chance = F.pmod(F.xxhash64("id", "bucket"), F.lit(1 << 30)) / (1 << 30)
-        is_hub = (F.col("id") == F.col("low")) | (chance * F.col("size") < wanted)
-        members = staged(members.join(sizes, "bucket").select("bucket", "id", "label", is_hub.alias("is_hub")), "members")
-        hubs = staged(members.where("is_hub").select("bucket", F.struct("id", "label").alias("hub")), "hubs")
+        centres = staged(hubs(members), "hubs")
         pairs = (
-            members.join(hubs, "bucket")
+            members.join(centres, "bucket")
             .where("label <> hub.label")
             .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
             .distinct()
@@ -132,13 +157,18 @@ def similar_sets(members: DataFrame, docs: DataFrame) -> DataFrame:
             links = found if links is None else links.union(found)
             labels = staged(components(links), "labels")
         named = labels.withColumnsRenamed({"node": "id", "component": "label"})
-        rest = members.where("not is_hub").select("bucket", "id").join(named, "id", "left")
-        rest = staged(rest.select("bucket", "id", F.coalesce("label", "id").alias("label")), "members")
-        several = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        members = staged(rest.join(staged(several.select("bucket"), "buckets"), "bucket"), "members")
+        met = centres.select("bucket", F.col("hub.id").alias("id"))
+        rest = members.select("bucket", "id").join(met, ["bucket", "id"], "left_anti").join(named, "id", "left")
+        rest = staged(apart(rest.select("bucket", "id", F.coalesce("label", "id").alias("label"))), "members")
+        if rest.isEmpty():
+            return labels
+        start = F.pmod(F.col("bucket") + F.lit(used), F.lit(BINS)).cast("int") + 1
+        part = F.xxhash64("bucket", F.slice(F.concat("bins", "bins"), start, F.lit(split_by)))
+        own = signed.select(F.col("doc_id").alias("id"), "bins")
+        members = staged(apart(rest.join(own, "id").select(part.alias("bucket"), "id", "label")), "members")
         if members.isEmpty():
             return labels
-        wanted = wanted * MORE or HUBS
+        used, split_by = used + split_by, min(2 * split_by, BINS)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -154,8 +184,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         signed.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("class_id")), "classes"
     )
     first = classes.withColumnRenamed("class_id", "doc_id")
-    members = signed.join(first, ["doc_id", "set_id"], "left_semi").select(F.explode("buckets").alias("bucket"), F.col("doc_id").alias("id"))
-    labels = similar_sets(members, docs)
+    own = signed.join(first, ["doc_id", "set_id"], "left_semi").dropDuplicates(["doc_id"])
+    labels = similar_sets(own.select(F.explode("buckets").alias("bucket"), F.col("doc_id").alias("id")), own, docs)
     classes = staged(
         classes.join(labels, classes["class_id"] == labels["node"], "left").select("set_id", F.coalesce("component", "class_id").alias("component_id")),
         "class-components",

@@ -29,7 +29,8 @@ def test_near_duplicates_in_a_bucket_of_unlike_documents_are_linked(spark):
     texts[42] = texts[41] + " more"
     docs = spark.createDataFrame([(i, text, "s") for i, text in enumerate(texts)], DOCS)
     members = docs.select(F.lit(0).cast("long").alias("bucket"), F.col("doc_id").alias("id"))
-    assert {tuple(r) for r in near_duplicates.similar_sets(members, docs).collect()} == {(41, 41), (42, 41)}
+    signed = near_duplicates.signatures(docs)
+    assert {tuple(r) for r in near_duplicates.similar_sets(members, signed, docs).collect()} == {(41, 41), (42, 41)}
 
 
 def test_repeated_words_count_covered_places(spark):
