@@ -1,230 +1,289 @@
 """Score texts with a byte-level language model: prediction by partial matching (PPM).
 
-A word is predicted whole where the training texts have it, and the price of an
-escape and its spelling is paid where they have not.  Spelling follows a trie of byte
-contexts inside words, each with the bytes that followed it: a byte is predicted
-from the longest context that has seen it; escaping to a shorter context costs what
-PPM method C estimates, and bytes that the longer context has seen are excluded
-there.  Word frequencies are kept per language and a text's probability is the
-mean over languages, so its own language need not be known.  All word counts take
-part: those of frequent words travel with the tasks, the others are joined.
+Every byte of a text is predicted from the longest context of up to ``ORDER`` bytes
+that the training texts have.  Contexts reach across words.  Where a context has
+never seen the byte, its escape is paid and the next shorter context predicts, without
+the bytes that the longer one has seen.  A text is read as its lower-cased words with one
+blank between, then an end.
+
+The trie of contexts holds every context of all training texts and is never in one place.
+Texts lie in blocks; a block asks once for each distinct gram (a context and its byte),
+grams are priced where the contexts with the same last three bytes are, and the
+answers go back to the block.
+
+Null texts are empty, and an empty text is scored by its end alone; texts are read whole,
+whatever their length.  Repeated rows are scored and learnt from once each.  Without
+training rows all bytes are equally likely; an empty table gives an empty result.
+Columns other than ``doc_id`` and ``text`` do not matter.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iterspark.llm.common import read, staged
 
-#: Bytes of context; a word begins with a blank and ends before the next one.
-ORDER = 6
-#: The trie keeps what makes up at least one in so many bytes of the training texts.
-TRIE_SHARE = 3_000_000
+#: Bytes of context, at least 3.
+ORDER = 5
+#: What an escape takes from the count of each byte that a context has seen.
+DISCOUNT = 0.5
+#: A block is closed once its texts have so many bytes.
+BLOCK_BYTES = 32_000_000
+#: Distinct grams that one task prices, on average.
+GRAMS_PER_TASK = 1_000_000
 #: Words that make up at least one in so many travel with the tasks, so there are never more of them.
 FREQUENT_SHARE = 500_000
-#: Languages with at least one in so many training texts have frequencies of their own.
-LANGUAGE_SHARE = 32
-#: Weight of the text's language against all languages in a word's frequency.
-OWN_LANGUAGE = 0.95
-#: Probability that a text repeats one of the infrequent words it has used.
-REPEATS = 0.01
 
+END = b"\n"
+#: Texts are cut into pieces of so many bytes while their grams are read.
+PIECE = 1_000_000
+#: Greater than every gram.
+LAST = np.iinfo(np.int64).max
 
-def word_counts(docs: DataFrame, languages: int) -> DataFrame:
-    """``word, n, parts`` over all texts, A-Z lower-cased; ``parts`` are the counts by ``language`` number."""
+
+def grams(text: bytes) -> Iterator[np.ndarray]:
+    """For each byte of ``text`` the ORDER bytes before it and the byte itself as one number, piece by piece."""
+    padded = np.frombuffer(END * ORDER + text, np.uint8)
+    for start in range(0, len(text), PIECE):
+        piece = padded[start : start + PIECE + ORDER].astype(np.int64)
+        n = len(piece) - ORDER
+        codes = piece[:n].copy()
+        for i in range(1, ORDER + 1):
+            codes <<= 8
+            codes |= piece[i : n + i]
+        yield codes
+
+
+def ends_with(codes: np.ndarray, n_bytes: int) -> np.ndarray:
+    """The last ``n_bytes`` bytes of every gram."""
+    return codes & ((1 << 8 * n_bytes) - 1)
+
+
+def summed(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, with the sums of ``n``."""
+    distinct, place = np.unique(codes, return_inverse=True)
+    return distinct, np.bincount(place, n, len(distinct))
+
+
+class Contexts:
+    """All contexts of one length: what they have seen, and what they exclude from the next shorter ones."""
+
+    def __init__(self, codes: np.ndarray, n: np.ndarray, shorter: Contexts | None):
+        self.codes, self.n = np.append(codes, LAST), np.append(n, 0.0)
+        context, place = np.unique(codes >> 8, return_inverse=True)
+        sums = lambda values: np.append(np.bincount(place, values, len(context)), 0.0)
+        self.context, self.total, self.kinds = np.append(context, LAST), sums(n), sums(np.ones(len(n)))
+        self.excluded = np.zeros(len(self.context))
+        if shorter is not None:
+            length = shorter.length + 1
+            self.excluded = sums(shorter.n[np.searchsorted(shorter.codes, ends_with(codes, length))])
+        self.length = 0 if shorter is None else shorter.length + 1
+
+
+class ContextTrie:
+    """Prices grams whose contexts are all here.
+
+    ``codes, n`` count training grams; ``short_codes, short_n`` count the last three
+    bytes of the grams of all training texts.
+    """
+
+    def __init__(self, codes: np.ndarray, n: np.ndarray, short_codes: np.ndarray, short_n: np.ndarray):
+        self.levels: list[Contexts] = []
+        for length in range(ORDER + 1):
+            known = (short_codes, short_n) if length < 3 else (codes, n)
+            counts = summed(ends_with(known[0], length + 1), known[1])
+            self.levels.append(Contexts(*counts, self.levels[-1] if self.levels else None))
+
+    def chances(self, codes: np.ndarray) -> np.ndarray:
+        """The log10 probability of each gram's last byte after the bytes before it."""
+        chance = np.zeros(len(codes))
+        left = np.arange(len(codes))
+        excluded, excluded_kinds = np.zeros(len(codes)), np.zeros(len(codes))
+        for level in reversed(self.levels):
+            wanted = ends_with(codes[left], level.length + 1)
+            context = np.searchsorted(level.context, wanted >> 8)
+            met = level.context[context] == wanted >> 8
+            total, kinds = level.total[context] - excluded, level.kinds[context] - excluded_kinds
+            place = np.searchsorted(level.codes, wanted)
+            seen = level.codes[place] == wanted
+            chance[left[seen]] += np.log10((level.n[place[seen]] - DISCOUNT) / total[seen])
+            escapes = met & ~seen & (kinds > 0)
+            chance[left[escapes]] += np.log10(DISCOUNT * kinds[escapes] / total[escapes])
+            excluded = np.where(met, level.excluded[context], 0)[~seen]
+            excluded_kinds = np.where(met, level.kinds[context], 0)[~seen]
+            left = left[~seen]
+        chance[left] -= np.log10(256 - excluded_kinds)
+        return chance
+
+
+def text_blocks(docs: DataFrame, training: Column) -> DataFrame:
+    """``row, block, doc_id, training, text``: words as the model reads them, in blocks of about BLOCK_BYTES."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = None, 0
+        for batch in batches:
+            texts = [b" ".join((text.as_py() or "").encode().lower().split()) + END for text in batch["text"]]
+            numbers = []
+            for row, text in zip(batch["row"].to_pylist(), texts, strict=True):
+                if block is None or size >= BLOCK_BYTES:
+                    block, size = row, 0
+                size += len(text)
+                numbers.append(block)
+            columns = [batch["row"], pa.array(numbers, pa.int64()), batch["doc_id"], batch["training"], pa.array(texts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "block", "doc_id", "training", "text"])
+
+    learnt = F.coalesce(training, F.lit(False)).alias("training")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), learnt, "text")
+    return rows.mapInArrow(blocks, "row long, block long, doc_id long, training boolean, text binary")
+
+
+def block_grams(texts: DataFrame) -> DataFrame:
+    """``block, gram, n``: the grams of each block and how often its training texts have them.
+
+    A gram may have several rows in a block.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks, learnt = batch["block"].to_numpy(), batch["training"].to_numpy(zero_copy_only=False)
+            for block in np.unique(blocks):
+                inside = blocks == block
+                read = lambda rows: [piece for i in np.flatnonzero(rows) for piece in grams(batch["text"][i].as_py())]
+                known, n = np.unique(np.concatenate([np.zeros(0, np.int64), *read(inside & learnt)]), return_counts=True)
+                other, _ = np.unique(np.concatenate([np.zeros(0, np.int64), *read(inside & ~learnt)]), return_counts=True)
+                other = np.setdiff1d(other, known, assume_unique=True)
+                codes, n = np.concatenate([known, other]), np.concatenate([n, np.zeros(len(other), np.int64)])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), block)), pa.array(codes), pa.array(n)], ["block", "gram", "n"])
+
+    return texts.select("block", "training", "text").mapInArrow(distinct, "block long, gram long, n long")
+
+
+def gram_chances(counts: DataFrame) -> DataFrame:
+    """``gram, chance``: the log10 probability of every gram of ``counts`` (``gram, n``).
+
+    Contexts of up to two bytes travel with the tasks: they have at most 256 ** 3
+    grams.  Longer ones are found in the task that has their last three bytes.
+    """
+    short = counts.where("n > 0").groupBy(F.col("gram").bitwiseAND(0xFFFFFF).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    shared = counts.sparkSession.sparkContext.broadcast((short["gram"].to_numpy(), short["n"].to_numpy()))
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(batch["gram"].to_numpy(), batch["n"].to_numpy()) for batch in batches]
+        if not parts:
+            return
+        codes, n = (np.concatenate(column) for column in zip(*parts, strict=True))
+        trie = ContextTrie(codes[n > 0], n[n > 0], *shared.value)
+        for start in range(0, len(codes), PIECE):
+            piece = codes[start : start + PIECE]
+            yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(trie.chances(piece), pa.float32())], ["gram", "chance"])
+
+    tasks = counts.count() // GRAMS_PER_TASK + 1
+    context = F.shiftright("gram", 8).bitwiseAND(0xFFFFFF)
+    return counts.repartition(tasks, context).mapInArrow(price, "gram long, chance float")
+
+
+def byte_scores(texts: DataFrame) -> DataFrame:
+    """``row, score``: the log10 probability of every text of ``text_blocks``."""
+    asked = staged(block_grams(texts), "block-grams")
+    counts = staged(asked.groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")
+    answers = asked.select("block", "gram").join(gram_chances(counts), "gram")
+
+    def add(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        known, first = np.unique(answers["gram"].to_numpy(), return_index=True)
+        index, chance = pd.Index(known), answers["chance"].to_numpy()[first].astype(np.float64)
+        scores = [sum(float(chance[index.get_indexer(piece)].sum()) for piece in grams(text.as_py())) for text in rows["text"]]
+        return pa.table({"row": rows["row"], "score": pa.array(scores, pa.float64())})
+
+    blocks = texts.select("block", "row", "text").groupBy("block")
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(add, "row long, score double")
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``word, n`` over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def table() -> pa.RecordBatch:
-            words, numbers = zip(*found, strict=True) if found else ([], [])
-            columns = [pa.array(words, pa.binary()), pa.array(numbers, pa.int32()), pa.array(list(found.values()), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["word", "language", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
-        found: Counter[tuple[bytes, int]] = Counter()
+        found: Counter[bytes] = Counter()
         for batch in batches:
-            for text, language in zip(batch["text"], batch["language"].to_pylist(), strict=True):
-                for word, n in Counter((text.as_py() or "").encode().lower().split()).items():
-                    found[word, language] += n
+            for text in batch["text"]:
+                found.update(text.as_py().split())
                 if len(found) > 300_000:
                     yield table()
                     found.clear()
         yield table()
 
-    part = lambda i: F.sum(F.when(F.col("language") == i, F.col("n")).otherwise(0))
-    counted = docs.select("text", "language").mapInArrow(count, "word binary, language int, n long")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"), F.array(*map(part, range(languages))).alias("parts"))
-
-
-def context_counts(counts: DataFrame) -> DataFrame:
-    """``pair, n``: how often a byte follows up to ORDER bytes; ``pair`` is the context and the byte."""
-
-    def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: defaultdict[bytes, int] = defaultdict(int)
-            for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist(), strict=True):
-                word = b" " + word + b" "
-                for end in range(2, len(word) + 1):
-                    found[word[max(0, end - ORDER - 1) : end]] += n
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["pair", "n"])
-
-    whole = counts.mapInArrow(longest, "pair binary, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    ends = F.explode(F.sequence(F.lit(1), F.octet_length("pair"))).alias("start")
-    shorter = whole.select("pair", "n", ends).select(F.expr("substring(pair, start)").alias("pair"), "n")
-    return shorter.groupBy("pair").agg(F.sum("n").alias("n"))
-
-
-class ByteModel:
-    """Log10 probabilities of words from (context + byte) counts."""
-
-    def __init__(self, pairs: dict[bytes, int]):
-        followers: defaultdict[bytes, dict[bytes, int]] = defaultdict(dict)
-        for pair, n in pairs.items():
-            followers[pair[:-1]][pair[-1:]] = n
-        self._seen: dict[bytes, float] = {}
-        self._escape: dict[bytes, float] = {}
-        for context in sorted(followers, key=len):
-            known = followers[context]
-            total = sum(known.values()) + len(known)
-            shorter = sum(self._chance(context[1:], byte) for byte in known) if context else len(known) / 256
-            self._escape[context] = len(known) / total / max(1 - shorter, 1e-9)
-            for byte, n in known.items():
-                self._seen[context + byte] = n / total
-
-    def _chance(self, context: bytes, byte: bytes) -> float:
-        """The probability of ``byte`` after ``context``."""
-        factor = 1.0
-        while True:
-            seen = self._seen.get(context + byte)
-            if seen is not None:
-                return factor * seen
-            factor *= self._escape.get(context, 1.0)
-            if not context:
-                return factor / 256
-            context = context[1:]
-
-    def spelled(self, word: bytes) -> float:
-        """The log10 probability of the bytes of ``word`` and the blank after it."""
-        whole = b" " + word + b" "
-        return sum(math.log10(self._chance(whole[max(0, i - ORDER) : i], whole[i : i + 1])) for i in range(1, len(whole)))
-
-
-def numbered_languages(docs: DataFrame, training: Column) -> tuple[DataFrame, list[int]]:
-    """``docs`` with ``language``, a number, and the training texts per number.
-
-    Number 0 pools rare and missing languages; a table without ``lang`` has no other.
-    """
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
-    sizes = staged(docs.where(training).groupBy(lang.alias("lang")).agg(F.count("*").alias("n")), "languages")
-    total = sizes.agg(F.sum("n")).first()[0] or 0
-    large = sizes.where(F.col("lang").isNotNull() & (F.col("n") * LANGUAGE_SHARE >= total)).orderBy("lang").collect()
-    number = F.lit(0)
-    for i, row in enumerate(large, 1):
-        number = F.when(lang == row["lang"], i).otherwise(number)
-    n_docs = [row["n"] for row in large]
-    return docs.withColumn("language", number), [total - sum(n_docs), *n_docs]
+    return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def scored(docs: DataFrame, training: Column) -> DataFrame:
-    """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` per row of ``docs``.
+def unigram_scores(texts: DataFrame) -> DataFrame:
+    """``row, doc_id, n_tokens, n_known, train_tokens, base_score`` for every text of ``text_blocks``.
 
-    ``training`` says which rows are learnt from.  A text's tokens are its words
-    and one end.  ``base_score`` is the unigram log10 probability with 0.5 added
-    to every count, ``score`` that of the byte model.  Null texts are empty.  The
-    language of a row counts only where the row is learnt from.
+    Frequent words travel with the tasks, the others are joined.
     """
-    docs, docs_by_language = numbered_languages(docs, training)
-    languages, n_docs = len(docs_by_language), sum(docs_by_language)
-    counts = staged(word_counts(docs.where(training), languages), "word-counts")
-    sums = counts.agg(
-        F.sum("n"), F.count("*"), F.sum((F.col("n") == 1).cast("long")), *[F.sum(F.get("parts", F.lit(i))) for i in range(languages)]
-    ).first()
-    n_words, kinds, single, *words_by_language = (x or 0 for x in sums)
+    counts = staged(word_counts(texts.where("training")), "word-counts")
+    n_words, kinds = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
+    n_docs = texts.where("training").count()
     n_all = n_words + n_docs
     unit = math.log10(n_all + 0.5 * (kinds + (n_docs > 0) + 1))
-    escape = (single + 1) / (n_words + 2)
-
-    share = lambda i: F.get("parts", F.lit(i)) * (OWN_LANGUAGE / max(words_by_language[i], 1)) + F.col("n") * ((1 - OWN_LANGUAGE) / max(n_words, 1))
-    chances = F.array(*[F.log10(share(i) * (1 - escape)) for i in range(languages)])
-    known = counts.select("word", F.log10(F.col("n") + 0.5).alias("base"), "n", chances.alias("chances"))
-    top = known.where(F.col("n") * FREQUENT_SHARE >= n_words).toArrow()
-    places = {word: i for i, word in enumerate(top["word"].to_pylist())}
-    logs = np.array(top["chances"].to_pylist(), dtype=np.float64).reshape(-1, languages)
-    shared = docs.sparkSession.sparkContext.broadcast((places, np.column_stack([top["base"].to_numpy(), logs])))
-    another = math.log10((n_words + 0.5) / (n_all + 1)) + math.log10(1 - REPEATS)
-    end = math.log10((n_docs + 0.5) / (n_all + 1))
+    top = counts.where(F.col("n") * FREQUENT_SHARE >= n_words).toArrow()
+    logs = np.log10(top["n"].to_numpy() + 0.5).tolist()
+    shared = texts.sparkSession.sparkContext.broadcast(dict(zip(top["word"].to_pylist(), logs, strict=True)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, logs = shared.value
+        frequent = shared.value
+        names = ["n_tokens", "n_frequent", "frequent_sum", "rare", "times"]
+        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
         for batch in batches:
-            columns: list[list] = [[], [], [], [], [], [], []]
+            columns: list[list] = [[] for _ in names]
             for text in batch["text"]:
-                found = Counter((text.as_py() or "").encode().lower().split())
-                rare = {word: n for word, n in found.items() if word not in places}
-                met = [(places[word], n) for word, n in found.items() if word in places]
-                index, times = np.array(met, dtype=np.int64).reshape(-1, 2).T
-                total = (times[:, None] * logs[index]).sum(axis=0)
-                n_words, again = found.total(), sum(rare.values()) - len(rare)
-                common = n_words * another + end + (again * math.log10(REPEATS / len(rare)) if again else 0.0)
-                values = (n_words + 1, int(times.sum()), float(total[0]), common, total[1:], list(rare), list(rare.values()))
+                words = text.as_py().split()
+                met = [frequent[word] for word in words if word in frequent]
+                rare = Counter(word for word in words if word not in frequent)
+                values = (len(words) + 1, len(met), math.fsum(met), list(rare), list(rare.values()))
                 for column, value in zip(columns, values, strict=True):
                     column.append(value)
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.float64()), pa.list_(pa.binary()), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *map(pa.array, columns, kinds)],
-                ["doc_id", "n_tokens", "n_frequent", "frequent_sum", "common", "chances", "rare", "times"],
-            )
-
-    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        score,
-        "doc_id long, n_tokens long, n_frequent long, frequent_sum double, common double, chances array<double>, rare array<binary>, times array<long>",
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], *map(pa.array, columns, kinds)], ["row", "doc_id", *names])
+
+    rows = texts.select("row", "doc_id", "text").mapInArrow(
+        score, "row long, doc_id long, n_tokens long, n_frequent long, frequent_sum double, rare array<binary>, times array<long>"
     )
-    rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    rare = rows.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", F.col("r.rare").alias("word"), F.col("r.times").alias("times"))
-    new = spelled(rare.select("word").distinct().join(counts, "word", "left_anti"), context_counts(counts), math.log10(escape))
-    new = new.select("word", F.lit(math.log10(0.5)).alias("base"), F.lit(0).cast("long").alias("n"), F.array_repeat("chance", languages).alias("chances"))
+    rows = staged(rows, "text-words")
+    rare = rows.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", F.col("r.rare").alias("word"), "r.times")
     sums = (
-        rare.join(known.where(F.col("n") * FREQUENT_SHARE < n_words).union(new), "word")
+        rare.join(counts.where(F.col("n") * FREQUENT_SHARE < n_words), "word", "left")
         .groupBy("row")
         .agg(
             F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_rare"),
-            F.sum(F.col("base") * F.col("times")).alias("rare_sum"),
-            *[F.sum(F.get("chances", F.lit(i))).alias(f"rare_{i}") for i in range(languages)],
+            F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) * F.col("times")).alias("rare_sum"),
         )
     )
-    joined = rows.select("row", "doc_id", "n_tokens", "n_frequent", "frequent_sum", "common", "chances").join(sums, "row", "left")
-    prior = [math.log10((n + 0.5) / (n_docs + 0.5 * languages)) for n in docs_by_language]
-    each = [F.get("chances", F.lit(i)) + F.coalesce(f"rare_{i}", F.lit(0.0)) + prior[i] for i in range(languages)]
-    joined = joined.withColumn("each", F.array(*each)).withColumn("best", F.array_max("each"))
-    mean = F.col("best") + F.log10(F.aggregate("each", F.lit(0.0), lambda total, x: total + F.pow(F.lit(10.0), x - F.col("best"))))
-    return joined.select(
-        "doc_id", "n_tokens",
+    return rows.drop("rare", "times").join(sums, "row", "left").select(
+        "row", "doc_id", "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + int(n_docs > 0)).alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"),
         (F.col("frequent_sum") + F.coalesce("rare_sum", F.lit(0.0)) + math.log10(n_docs + 0.5) - F.col("n_tokens") * unit).alias("base_score"),
-        (F.col("common") + mean).alias("score"),
     )
 
 
-def spelled(words: DataFrame, pairs: DataFrame, escape: float) -> DataFrame:
-    """``word, chance``: log10 probability of spelling each of the ``words``, ``escape`` included."""
-    pairs = staged(pairs, "byte-contexts")
-    n_bytes = pairs.where(F.octet_length("pair") == 1).agg(F.sum("n")).first()[0] or 0
-    trie = pairs.where(F.col("n") * TRIE_SHARE >= n_bytes).toArrow()
-    model = ByteModel(dict(zip(trie["pair"].to_pylist(), trie["n"].to_pylist(), strict=True)))
-    shared = words.sparkSession.sparkContext.broadcast(model)
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chances = [shared.value.spelled(word) + escape for word in batch["word"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(chances, pa.float64())], ["word", "chance"])
+def scored(docs: DataFrame, training: Column) -> DataFrame:
+    """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` per row of ``docs``.
 
-    return words.select("word").mapInArrow(spell, "word binary, chance double")
+    ``training`` says which rows are learnt from.  A text's tokens are its words
+    and one end.  ``base_score`` is the unigram log10 probability with 0.5 added
+    to every count, ``score`` that of the byte model.
+    """
+    texts = staged(text_blocks(docs, training), "texts")
+    return unigram_scores(texts).join(byte_scores(texts), "row").drop("row")
 
 
 def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
