@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -73,6 +73,29 @@ def summed(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, np.bincount(place, n, len(distinct))
 
 
+def gathered_grams(texts: Iterable[bytes]) -> Iterator[np.ndarray]:
+    """The grams of all texts in arrays of a few PIECEs, so that short texts are not handled one by one."""
+    waiting, size = [], 0
+    for text in texts:
+        for piece in grams(text):
+            waiting.append(piece)
+            size += len(piece)
+            if size >= 4 * PIECE:
+                yield np.concatenate(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
+
+
+def counted(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of the texts and how often they occur; memory follows the distinct ones."""
+    codes, n = np.zeros(0, np.int64), np.zeros(0)
+    for gathered in gathered_grams(texts):
+        new, times = np.unique(gathered, return_counts=True)
+        codes, n = summed(np.concatenate([codes, new]), np.concatenate([n, times]))
+    return codes, n.astype(np.int64)
+
+
 class Contexts:
     """All contexts of one length: what they have seen, and what they exclude from the next shorter ones."""
 
@@ -156,9 +179,9 @@ def block_grams(texts: DataFrame) -> DataFrame:
             blocks, learnt = batch["block"].to_numpy(), batch["training"].to_numpy(zero_copy_only=False)
             for block in np.unique(blocks):
                 inside = blocks == block
-                read = lambda rows: [piece for i in np.flatnonzero(rows) for piece in grams(batch["text"][i].as_py())]
-                known, n = np.unique(np.concatenate([np.zeros(0, np.int64), *read(inside & learnt)]), return_counts=True)
-                other, _ = np.unique(np.concatenate([np.zeros(0, np.int64), *read(inside & ~learnt)]), return_counts=True)
+                read = lambda rows: (batch["text"][int(i)].as_py() for i in np.flatnonzero(rows))
+                known, n = counted(read(inside & learnt))
+                other, _ = counted(read(inside & ~learnt))
                 other = np.setdiff1d(other, known, assume_unique=True)
                 codes, n = np.concatenate([known, other]), np.concatenate([n, np.zeros(len(other), np.int64)])
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), block)), pa.array(codes), pa.array(n)], ["block", "gram", "n"])
