@@ -215,9 +215,11 @@ def gram_chances(counts: DataFrame) -> DataFrame:
 
 def byte_scores(texts: DataFrame) -> DataFrame:
     """``row, score``: the log10 probability of every text of ``text_blocks``."""
-    asked = staged(block_grams(texts), "block-grams")
-    counts = staged(asked.groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")
-    answers = asked.select("block", "gram").join(gram_chances(counts), "gram")
+    # One row per gram carries the blocks that ask for it, so that block numbers are shuffled in short lists.
+    asked = block_grams(texts).groupBy("gram").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks"))
+    asked = staged(asked, "gram-counts", "zstd")
+    answers = asked.select("gram", "blocks").join(gram_chances(asked.select("gram", "n")), "gram")
+    answers = answers.select(F.explode("blocks").alias("block"), "gram", "chance")
 
     def add(rows: pa.Table, answers: pa.Table) -> pa.Table:
         known, first = np.unique(answers["gram"].to_numpy(), return_index=True)
@@ -280,7 +282,7 @@ def unigram_scores(texts: DataFrame) -> DataFrame:
     rows = texts.select("row", "doc_id", "text").mapInArrow(
         score, "row long, doc_id long, n_tokens long, n_frequent long, frequent_sum double, rare array<binary>, times array<long>"
     )
-    rows = staged(rows, "text-words")
+    rows = staged(rows, "text-words", "zstd")
     rare = rows.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", F.col("r.rare").alias("word"), "r.times")
     sums = (
         rare.join(counts.where(F.col("n") * FREQUENT_SHARE < n_words), "word", "left")
@@ -305,7 +307,7 @@ def scored(docs: DataFrame, training: Column) -> DataFrame:
     and one end.  ``base_score`` is the unigram log10 probability with 0.5 added
     to every count, ``score`` that of the byte model.
     """
-    texts = staged(text_blocks(docs, training), "texts")
+    texts = staged(text_blocks(docs, training), "texts", "zstd")
     return unigram_scores(texts).join(byte_scores(texts), "row").drop("row")
 
 
