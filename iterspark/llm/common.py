@@ -6,7 +6,8 @@ A word is a maximal run of characters other than space, TAB, LF, VT, FF and CR;
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,25 @@ def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """``staged`` for tables that nothing reads after the block; they are removed when it ends.
+
+    Whatever is derived from them must have been staged elsewhere by then.
+    """
+    paths = []
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        paths.append(scratch_path(spark, name))
+        df.write.parquet(paths[-1])
+        return spark.read.schema(df.schema).parquet(paths[-1])
+
+    yield kept
+    for path in paths:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def numbered(
     rows: DataFrame, by: list[str], order: list[str], n_rows: int, facts: DataFrame | None = None
 ) -> DataFrame:
