@@ -104,7 +104,7 @@ def trained(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
     """A machine that learnt ``labels(doc_id, label)`` from at most SAMPLE of the ``docs``."""
     known = labels.where("doc_id is not null and label in (0, 1)").dropDuplicates(["doc_id"])
     chosen = staged(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE), "sample")
-    texts = docs.join(F.broadcast(chosen), "doc_id").select("text", "n_chars", F.col("label").cast("int"))
+    texts = docs.select("doc_id", "text", "n_chars").join(F.broadcast(chosen), "doc_id").select("text", "n_chars", F.col("label").cast("int"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
