@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from iterspark.operators import pagerank as PR
 from iterspark.plans import graph
+from iterspark.session import checkpoint_dir
 from iterspark.sources import edges as E
 from iterspark.streaming import pagerank as RP
 from oracle import assert_same, duck
@@ -111,3 +113,14 @@ def test_rounds_read_the_stored_pairs_as_they_lie(spark):
     join = next(i for i, line in enumerate(plan) if "SortMergeJoin" in line)
     scan = next(i for i, line in enumerate(plan) if "rank_pairs" in line)
     assert join < scan and not any(word in line for line in plan[join + 1 : scan] for word in ("Sort", "Exchange"))
+
+
+def test_rounds_leave_one_table_and_repeat_links_between_blocks(spark):
+    links = spark.range(600).selectExpr("id % 37 as src", "(id * id) % 53 as dst")  # many pairs are repeated
+    folder = spark.sparkContext.getCheckpointDir() or checkpoint_dir(spark)
+    tables = lambda: len(glob.glob(f"{folder.removeprefix('file:')}/rank-round-*"))
+    blocked, single, before = PR.prepare_graph(links, partitions=5), PR.prepare_graph(links, partitions=1), tables()
+    ranks = PR.run_rounds(blocked, rounds=12).last.ranks()
+    assert tables() == before + 1
+    want = {r.id: r.rank for r in PR.run_rounds(single, rounds=12).last.ranks().collect()}
+    assert {r.id: r.rank for r in ranks.collect()} == pytest.approx(want, abs=1e-14)
