@@ -124,3 +124,15 @@ def test_rounds_leave_one_table_and_repeat_links_between_blocks(spark):
     assert tables() == before + 1
     want = {r.id: r.rank for r in PR.run_rounds(single, rounds=12).last.ranks().collect()}
     assert {r.id: r.rank for r in ranks.collect()} == pytest.approx(want, abs=1e-14)
+
+
+def test_extrapolated_ranks_are_reached_in_fewer_rounds(spark):
+    # Nodes 1000 to 1002 link to no others; 1003 and 1004 only link to each other.
+    closed = [(1, 1000), (1000, 1001), (1001, 1000), (1001, 1002), (1002, 1001), (1002, 1002), (2, 1003), (1003, 1004), (1004, 1003)]
+    mixed = spark.range(1500).selectExpr("pmod(xxhash64(id), 100) as src", "pmod(xxhash64(id, 1), 120) as dst")
+    graph = PR.prepare_graph(mixed.union(spark.createDataFrame(closed, "src long, dst long")), partitions=3)
+    plain = PR.run_rounds(graph, rounds=40)
+    fast = PR.run_rounds(graph, rounds=40, epsilon=1e-6, extrapolate=True)
+    assert fast.last.delta < 1e-6 < plain.rounds[29].delta and len(fast.rounds) < 30
+    want = {r.id: r.rank for r in plain.last.ranks().collect()}
+    assert {r.id: r.rank for r in fast.last.ranks().collect()} == pytest.approx(want, abs=1e-5)
