@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from iterspark.operators.topk import top_k
-
+from iterspark.session import stored
+from iterspark.sources.tables import dealt
 
 #: A node with more than this share of all rows is a hub; there are at most 1 / HUB_SHARE of them.
 HUB_SHARE = 0.001
@@ -27,18 +28,21 @@ def hub_salts(sizes: DataFrame, size: str) -> DataFrame:
     )
 
 
-def join_per_node(rows: DataFrame, facts: DataFrame, salts: DataFrame, spread_by: str) -> DataFrame:
+def join_per_node(rows: DataFrame, facts: DataFrame, salts: DataFrame, spread_by: str, n_rows: int | None = None) -> DataFrame:
     """``rows(id, ...)`` joined to ``facts`` (one row per id) with no hub's rows in one task.
 
     Rows of a hub are dealt over ``salt`` values by the hash of ``spread_by``
     and its facts are repeated once per value.  ``salts`` is bounded (see
     ``hub_salts``), so it may be broadcast.  The result is partitioned by
-    ``id, salt``.
+    ``id, salt``.  With ``n_rows``, the number of ``rows``, the number of tasks follows
+    it, so that none sorts more rows in a larger table.
     """
     n_salts = F.coalesce("n_salts", F.lit(1))
-    dealt = rows.join(F.broadcast(salts), "id", "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), n_salts).cast("int"))
-    repeated = facts.join(F.broadcast(salts), "id", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.drop("n_salts").join(repeated.drop("n_salts"), ["id", "salt"])
+    salted = rows.join(F.broadcast(salts), "id", "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), n_salts).cast("int")).drop("n_salts")
+    repeated = facts.join(F.broadcast(salts), "id", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop("n_salts")
+    if n_rows is not None:
+        salted, repeated = (dealt(side, n_rows, "id", "salt") for side in (salted, repeated))
+    return salted.join(repeated, ["id", "salt"])
 
 
 def node_set(edges: DataFrame) -> DataFrame:
@@ -85,6 +89,12 @@ def node_roles(edges: DataFrame) -> DataFrame:
     )
 
 
+def _counted(edges: DataFrame) -> tuple[DataFrame, int]:
+    """``src, dst`` stored, so that lines are parsed once, and how many edges there are."""
+    edges = stored(edges.select("src", "dst"), "edge-pairs")
+    return edges, edges.count()
+
+
 def _adjacency_chunks(edges: DataFrame, node: str, other: str, out: str, max_len: int) -> DataFrame:
     """``id, chunk, degree, <out>``: each node's neighbours in sorted, bounded chunks.
 
@@ -140,8 +150,9 @@ def reverse_adjacency(in_adj: DataFrame) -> DataFrame:
 
 def adjacency_explode(edges: DataFrame) -> DataFrame:
     """Out-edge messages ``dst, src, out_degree``: each edge with its source's degree."""
+    edges, n_edges = _counted(edges)
     deg = out_degree(edges)
-    messages = join_per_node(edges.select(F.col("src").alias("id"), "dst"), deg, hub_salts(deg, "degree"), "dst")
+    messages = join_per_node(edges.select(F.col("src").alias("id"), "dst"), deg, hub_salts(deg, "degree"), "dst", n_edges)
     return messages.select("dst", F.col("id").alias("src"), F.col("degree").alias("out_degree"))
 
 
