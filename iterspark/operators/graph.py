@@ -104,13 +104,14 @@ def _adjacency_chunks(edges: DataFrame, node: str, other: str, out: str, max_len
     large share of all edges becomes many bounded rows.  ``degree`` is the
     node's degree on every chunk row.
     """
+    edges, n_edges = _counted(edges)
     deg = edges.groupBy(F.col(node).alias("id")).agg(F.count(F.lit(1)).alias("degree"))
     n_chunks = F.ceil(F.col("degree") / F.lit(max_len)).cast("int")
     ends = edges.select(F.col(node).alias("id"), F.col(other).alias("nb"))
-    salted = join_per_node(ends, deg, hub_salts(deg, "degree"), "nb").select(
+    salted = join_per_node(ends, deg, hub_salts(deg, "degree"), "nb", n_edges).select(
         "id", "degree", "nb", F.pmod(F.xxhash64("nb"), n_chunks).alias("chunk")
     )
-    return salted.groupBy("id", "chunk").agg(
+    return dealt(salted, n_edges, "id", "chunk").groupBy("id", "chunk").agg(
         F.first("degree").alias("degree"), F.sort_array(F.collect_list("nb")).alias(out)
     )
 
